@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.session import ensure_checkpoint_dir
+
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
@@ -13,3 +17,17 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     broadcast hash join of a single row rather than a cartesian product.
     """
     return df.withColumn("__one", F.lit(1)).join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage of iterative jobs with a single computation of the plan (a
+    reliable RDD checkpoint computes an unpersisted plan twice), and the written files
+    survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/cinelake-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -13,16 +13,12 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelake.functions.order import DEFAULT_SEED, seeded_hash
-from cinelake.operators.common import with_scalars
-from cinelake.operators.splits import seeded_rank
-from cinelake.session import ensure_checkpoint_dir
+from cinelake.operators.common import materialise, with_scalars
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
 
 
 # ---- construction -----------------------------------------------------------------------
@@ -81,15 +77,18 @@ def graph_summary(edges: DataFrame) -> DataFrame:
 
 # ---- components -------------------------------------------------------------------------
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)``: every node labelled by the smallest node name in its component.
 
     Synchronous min-label propagation over the symmetric edge list; it stops when a round
-    changes no label.  Loops are ignored.
+    changes no label, so the round count is the largest component's diameter plus one.
+    Loops are ignored.  ``nodes`` adds nodes that have no edge (they label themselves).
     """
     links = incident(edges.where(F.col("src") != F.col("dst"))).select("node", "other")
-    labels = nodes_of(edges).select("node", F.col("node").alias("component"))
-    labels = _checkpoint(labels)
+    links = materialise(links.repartition("other"))
+    base = nodes_of(edges) if nodes is None else nodes_of(edges).unionByName(nodes.select("node")).distinct()
+    labels = base.select("node", F.col("node").alias("component"))
+    labels = materialise(labels)
     for _ in range(max_rounds):
         offered = links.join(labels.select(F.col("node").alias("other"), F.col("component").alias("c")), "other").groupBy(
             "node"
@@ -98,7 +97,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             "node", F.least(F.col("component"), F.coalesce("best", F.col("component"))).alias("component"),
             (F.coalesce(F.col("best"), F.col("component")) < F.col("component")).alias("changed"),
         )
-        updated = _checkpoint(updated)
+        updated = materialise(updated)
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.drop("changed")
         if changed == 0:
@@ -106,6 +105,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels
 
 
+def component_partition(edges: DataFrame) -> DataFrame:
+    """Connected components as a ``(node, community)`` partition."""
+    return connected_components(edges).select("node", F.col("component").alias("community"))
+
+
 def largest_component(edges: DataFrame, components: DataFrame | None = None) -> DataFrame:
     """Edges (loops included) of the component with most nodes; ties go to the smallest name."""
     comps = connected_components(edges) if components is None else components
@@ -119,10 +123,12 @@ def induced_sample(edges: DataFrame, max_nodes: int = 1000, seed: int = DEFAULT_
     """Up to ``max_nodes`` nodes in seeded order with the edges among them.
 
     One row per sampled node (dst and weight null) and one per edge with both ends sampled.
+    The sample is a global top-n (each partition keeps its best n before one small merge),
+    so it never gathers the node table in one task.
     """
-    nodes = nodes_of(edges).withColumn("__g", F.lit(0))
-    ranked = seeded_rank(nodes, ["__g"], seeded_hash(seed, "node"), ["node"], size_col=None)
-    sampled = ranked.where(F.col("pos") <= max_nodes).select("node")
+    nodes = nodes_of(edges)
+    sampled = nodes.orderBy(seeded_hash(seed, "node"), F.col("node")).limit(max_nodes)
+    sampled = F.broadcast(sampled)
     kept = edges.join(sampled.select(F.col("node").alias("src")), "src", "left_semi").join(
         sampled.select(F.col("node").alias("dst")), "dst", "left_semi"
     )
@@ -208,7 +214,7 @@ def extend_labels(edges: DataFrame, partial: DataFrame, max_rounds: int = 50) ->
     nodes = nodes_of(edges)
     links = incident(edges.where(F.col("src") != F.col("dst")))
     labels = nodes.join(partial.select("node", F.col("community").cast("string").alias("community")), "node", "left")
-    labels = _checkpoint(labels)
+    labels = materialise(labels)
     for _ in range(max_rounds):
         known = labels.where(F.col("community").isNotNull())
         votes = links.join(known.select(F.col("node").alias("other"), F.col("community").alias("c")), "other").groupBy(
@@ -220,7 +226,7 @@ def extend_labels(edges: DataFrame, partial: DataFrame, max_rounds: int = 50) ->
             "node", F.coalesce(F.col("community"), F.col("new_c")).alias("community"),
             (F.col("community").isNull() & F.col("new_c").isNotNull()).alias("changed"),
         )
-        updated = _checkpoint(updated)
+        updated = materialise(updated)
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.drop("changed")
         if changed == 0:
@@ -247,7 +253,7 @@ def _numbered(df: DataFrame, order_col: str, index_col: str) -> DataFrame:
     spark = df.sparkSession
     rdd = df.orderBy(order_col).rdd.zipWithIndex().map(lambda p: (*p[0], p[1]))
     schema = df.schema.add(index_col, "long")
-    return _checkpoint(spark.createDataFrame(rdd, schema))
+    return materialise(spark.createDataFrame(rdd, schema))
 
 
 def null_model_edges(edges: DataFrame, num_models: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -327,3 +333,72 @@ def method_comparison(stats: DataFrame, nulls: DataFrame) -> DataFrame:
         "mean_modularity", "std_modularity",
         F.when(F.col("std_modularity") > 0, (F.col("modularity") - F.col("mean_modularity")) / F.col("std_modularity")).alias("z_score"),
     )
+
+
+def significance(
+    edges: DataFrame, partitions: dict[str, DataFrame], num_models: int = 10, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Per method: statistics of its partition, its modularity on the baselines and z-score."""
+    models = materialise(null_model_edges(edges, num_models, seed))
+    stats = None
+    nulls = None
+    for method, labels in partitions.items():
+        s = community_stats(edges, labels).select(F.lit(method).alias("method"), "*")
+        nm = null_modularity(modularity_by_model(models, labels), method)
+        stats = s if stats is None else stats.unionByName(s)
+        nulls = nm if nulls is None else nulls.unionByName(nm)
+    return method_comparison(stats, nulls)
+
+
+def community_report(edges: DataFrame, partition: DataFrame, top_n: int = 5) -> DataFrame:
+    """One row per community: size, its top films by weighted degree, and the partition's
+    overall community count and modularity."""
+    sizes = community_sizes(partition)
+    top = top_nodes_per_community(edges, partition, top_n, 1)
+    films = top.groupBy("community").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "movie"))), lambda x: x["movie"]).alias("top_movies")
+    )
+    overall = community_stats(edges, partition).select("num_communities", "modularity")
+    return with_scalars(sizes.join(films, "community", "left"), overall).select(
+        F.col("community").cast("string").alias("community"), F.col("size").cast("bigint").alias("size"), "top_movies",
+        "num_communities", "modularity",
+    )
+
+
+REPORT_SCHEMA = T.StructType([
+    T.StructField("method", T.StringType()),
+    T.StructField("num_communities", T.LongType()),
+    T.StructField("modularity", T.DoubleType()),
+    T.StructField("largest_community", T.LongType()),
+    T.StructField("top_movies", T.ArrayType(T.StructType([
+        T.StructField("community", T.StringType()),
+        T.StructField("movie", T.StringType()),
+        T.StructField("degree", T.LongType()),
+        T.StructField("weighted_degree", T.LongType()),
+    ]))),
+])
+
+
+def method_reports(
+    edges: DataFrame, partitions: dict[str, DataFrame], top_n: int = 5, min_community_size: int = 5
+) -> DataFrame:
+    """One nested document per method: statistics fields and the list of top films
+    (ordered by community, then rank)."""
+    deg = node_degrees(edges)
+    out = None
+    for method, labels in partitions.items():
+        labels = labels.select("node", F.col("community").cast("string").alias("community"))
+        stats = community_stats(edges, labels).select("num_communities", "modularity", "largest_community")
+        top = top_nodes_per_community(edges, labels, top_n, min_community_size, degrees=deg)
+        films = top.agg(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("community", "rank", "movie", "degree", "weighted_degree"))),
+                lambda x: F.struct(
+                    x["community"].alias("community"), x["movie"].alias("movie"), x["degree"].alias("degree"),
+                    x["weighted_degree"].alias("weighted_degree"),
+                ),
+            ).alias("top_movies")
+        )
+        row = with_scalars(stats, films).select(F.lit(method).alias("method"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake.operators.common import materialise
 from cinelake.session import ensure_checkpoint_dir
 from cinelake.sources.tables import read_table
 
@@ -33,6 +34,5 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (never a local checkpoint)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a table read many times into the shared checkpoint folder."""
+    return materialise(df)
