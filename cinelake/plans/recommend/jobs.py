@@ -3,7 +3,7 @@
 Both recommenders follow the same lazy plan: cleaned ratings -> seeded per-user split ->
 fit on the training part -> score the held-out part.  Shuffles are by user (split,
 baskets), by item pair (similarity, pairs) and by (user, target) (prediction).  Nothing
-is collected to the driver.
+is collected to the Spark driver.
 """
 
 from __future__ import annotations
