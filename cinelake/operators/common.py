@@ -19,15 +19,30 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn("__one", F.lit(1)).join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")
 
 
-def materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     This cuts the lineage of iterative jobs with a single computation of the plan (a
     reliable RDD checkpoint computes an unpersisted plan twice), and the written files
-    survive the loss of any executor.
+    survive the loss of any executor.  ``replaces`` names an earlier result of this function
+    that nothing needs any more once the new table is written; its files are removed.
     """
     spark = df.sparkSession
     base = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{base}/cinelake-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out.scratch_path = path
+    if replaces is not None:
+        discard(replaces)
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialise`` wrote and that no later step reads."""
+    for table in tables:
+        path = table.__dict__.pop("scratch_path", None)
+        if path:
+            jvm = table.sparkSession._jvm
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
