@@ -20,7 +20,7 @@ ANCHORS = (
     "a an and are as at be by for from in is it of on or that the this to was were with "
     "au aux dans des du elle en est et il la le les par pour que qui sur un une "
     "auf das dem den der des die ein eine ist mit nicht sich sie und von zu "
-    "al como con de del el es las los no para por se su una y"
+    "al como con los no para por se su y las es"
 ).split()
 MARK = "\u0001"
 CHAIN = 3
@@ -32,13 +32,13 @@ def signatures(text: Column) -> Column:
     Words are runs of letters and digits in lower case.  A chain at the end of a text may be
     shorter.  In a text without anchors every word starts a chain.
     """
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    anchor = rf"(?<=[ {MARK}])(?:{'|'.join(sorted(set(ANCHORS)))}) "
-    chain = rf"{MARK}(?=([^ {MARK}]+(?: {MARK}*[^ {MARK}]+){{0,{CHAIN - 1}}}))"
-    every = rf" (?=([^ {MARK}]+(?: [^ {MARK}]+){{0,{CHAIN - 1}}}))"
-    chains = lambda marked: F.regexp_extract_all(marked, F.when(marked.contains(MARK), F.lit(chain)).otherwise(F.lit(every)), F.lit(1))
-    chosen = bound_to(F.regexp_replace(words, anchor, MARK), chains)
-    return F.array_sort(F.array_distinct(F.transform(chosen, lambda c: F.hash(F.replace(c, F.lit(MARK), F.lit(""))))))
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
+    marked = F.array_join(F.transform(words, lambda w: F.when(w.isin(ANCHORS), MARK).otherwise(w)), " ")
+    more = rf"(?:[ {MARK}]+[^ {MARK}]+){{0,{CHAIN - 1}}}"
+    chain = rf"{MARK} (?=([^ {MARK}]+{more}))"
+    every = rf"(?<![^ ])(?=([^ {MARK}]+{more}))"
+    chains = lambda line: F.regexp_extract_all(line, F.when(line.contains(MARK), F.lit(chain)).otherwise(F.lit(every)), F.lit(1))
+    return F.array_sort(F.array_distinct(F.transform(bound_to(marked, chains), lambda c: F.hash(F.replace(c, F.lit(f"{MARK} "), F.lit(""))))))
 
 
 def fingerprint(signature: Column) -> Column:
