@@ -84,9 +84,7 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     hubs = members.join(overlap, "id").groupBy("key").agg(F.max(F.struct("overlap", (-F.col("id")).alias("minus_id"))).alias("best"))
     hub = -F.col("best.minus_id")
     pairs = members.join(hubs, "key").filter(F.col("id") != hub).select(F.least("id", hub).alias("a"), F.greatest("id", hub).alias("b")).distinct()
-    out = materialise(pairs)
-    discard(members)
-    return out
+    return materialise(pairs, replaces=members)
 
 
 def sketch_similarity(left: str, right: str, size: int) -> F.Column:
@@ -147,9 +145,9 @@ def near_duplicates(
 
     wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    texts = materialise(texts.join(wanted, "id"))
+    texts = materialise(texts.join(wanted.hint("merge"), "id"))
     text_of = lambda s: texts.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}"))
-    links = likely.join(text_of("a"), "a").join(text_of("b"), "b").mapInPandas(_confirm(percent, shingle), "a bigint, b bigint")
+    links = likely.hint("merge").join(text_of("a"), "a").hint("merge").join(text_of("b"), "b").mapInPandas(_confirm(percent, shingle), "a bigint, b bigint")
     links = materialise(links)
     discard(texts, likely)
 
