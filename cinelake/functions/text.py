@@ -34,7 +34,3 @@ def has_visible_text(col: Column) -> Column:
 def fill_blank(col: Column, placeholder: str = PLACEHOLDER_DESCRIPTION) -> Column:
     """Keep text with visible characters; null or blank text becomes the placeholder."""
     return F.when(has_visible_text(col), col).otherwise(F.lit(placeholder))
-
-
-def blank_to_null(col: Column) -> Column:
-    return F.when(has_visible_text(col), col)

@@ -94,8 +94,8 @@ def top_k_cosine(
     it = materialise(it)
     bp = _block_count(p.count(), profiles_per_block)
     bi = _block_count(it.count(), items_per_block)
-    pblock = F.pmod(F.xxhash64("key"), F.lit(bp)).alias("pb")
-    iblock = F.pmod(F.xxhash64("item"), F.lit(bi)).alias("ib")
+    pblock = F.pmod(F.xxhash64("key"), F.lit(bp)).cast("int").alias("pb")
+    iblock = F.pmod(F.xxhash64("item"), F.lit(bi)).cast("int").alias("ib")
     left = p.select("key", "vec", pblock).withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(bi - 1))))
     if seen is not None:
         s = seen.select(F.col(key).alias("key"), F.col(item).alias("item")).distinct().select(
@@ -108,7 +108,7 @@ def top_k_cosine(
 
     def cell(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({"key": [], "item": [], "score": []})
+            return pd.DataFrame({"key": pd.Series(dtype=object), "item": pd.Series(dtype=object), "score": pd.Series(dtype=float)})
         pm = np.vstack(lpdf["vec"].to_numpy())
         im = np.vstack(rpdf["vec"].to_numpy())
         scores = (pm @ im.T) / np.outer(np.linalg.norm(pm, axis=1), np.linalg.norm(im, axis=1))
@@ -130,7 +130,7 @@ def top_k_cosine(
             keys += [kname] * len(order)
             picked += [names[j] for j in order]
             vals += [float(row[j]) for j in order]
-        return pd.DataFrame({"key": keys, "item": picked, "score": vals})
+        return pd.DataFrame({"key": pd.Series(keys, dtype=object), "item": pd.Series(picked, dtype=object), "score": pd.Series(vals, dtype=float)})
 
     cells = left.groupBy("pb", "ib").cogroup(right.groupBy("pb", "ib")).applyInPandas(
         lambda l, r: cell(l, r), "key string, item string, score double"

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cinelake.functions.order import DEFAULT_SEED, seeded_hash
 from cinelake.operators.common import materialise, with_scalars
+from cinelake.operators.components import component_roots
 
 
 
@@ -77,32 +78,13 @@ def graph_summary(edges: DataFrame) -> DataFrame:
 
 # ---- components -------------------------------------------------------------------------
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, nodes: DataFrame | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)``: every node labelled by the smallest node name in its component.
 
-    Synchronous min-label propagation over the symmetric edge list; it stops when a round
-    changes no label, so the round count is the largest component's diameter plus one.
     Loops are ignored.  ``nodes`` adds nodes that have no edge (they label themselves).
     """
-    links = incident(edges.where(F.col("src") != F.col("dst"))).select("node", "other")
-    links = materialise(links.repartition("other"))
     base = nodes_of(edges) if nodes is None else nodes_of(edges).unionByName(nodes.select("node")).distinct()
-    labels = base.select("node", F.col("node").alias("component"))
-    labels = materialise(labels)
-    for _ in range(max_rounds):
-        offered = links.join(labels.select(F.col("node").alias("other"), F.col("component").alias("c")), "other").groupBy(
-            "node"
-        ).agg(F.min("c").alias("best"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("component"), F.coalesce("best", F.col("component"))).alias("component"),
-            (F.coalesce(F.col("best"), F.col("component")) < F.col("component")).alias("changed"),
-        )
-        updated = materialise(updated)
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            break
-    return labels
+    return materialise(base.join(component_roots(edges), "node", "left").select("node", F.coalesce("root", "node").alias("component")))
 
 
 def component_partition(edges: DataFrame) -> DataFrame:
@@ -207,15 +189,15 @@ def top_nodes_per_community(
     )
 
 
-def extend_labels(edges: DataFrame, partial: DataFrame, max_rounds: int = 50) -> DataFrame:
+def extend_labels(edges: DataFrame, partial: DataFrame) -> DataFrame:
     """Label every node: unlabelled nodes join the neighbouring community they have most
-    weight to (ties by label), in synchronous rounds; nodes never reached get one new label
-    per remaining component (``new:<smallest node>``)."""
+    weight to (ties by label), in synchronous rounds until no more are reached; the rest get
+    one new label per remaining component (``new:<smallest node>``)."""
     nodes = nodes_of(edges)
     links = incident(edges.where(F.col("src") != F.col("dst")))
     labels = nodes.join(partial.select("node", F.col("community").cast("string").alias("community")), "node", "left")
     labels = materialise(labels)
-    for _ in range(max_rounds):
+    while True:
         known = labels.where(F.col("community").isNotNull())
         votes = links.join(known.select(F.col("node").alias("other"), F.col("community").alias("c")), "other").groupBy(
             "node", "c"
@@ -226,11 +208,12 @@ def extend_labels(edges: DataFrame, partial: DataFrame, max_rounds: int = 50) ->
             "node", F.coalesce(F.col("community"), F.col("new_c")).alias("community"),
             (F.col("community").isNull() & F.col("new_c").isNotNull()).alias("changed"),
         )
-        updated = materialise(updated)
+        updated = materialise(updated, replaces=labels)
         changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
+        labels = updated
         if changed == 0:
             break
+    labels = labels.drop("changed")
     missing = labels.where(F.col("community").isNull()).select("node")
     rest_edges = edges.join(missing.select(F.col("node").alias("src")), "src", "left_semi").join(
         missing.select(F.col("node").alias("dst")), "dst", "left_semi"
@@ -249,11 +232,13 @@ def length_digit_partition(edges: DataFrame) -> DataFrame:
 # ---- significance -----------------------------------------------------------------------
 
 def _numbered(df: DataFrame, order_col: str, index_col: str) -> DataFrame:
-    """Dense 0-based index in ``order_col`` order, computed distributedly (sort + zipWithIndex)."""
-    spark = df.sparkSession
-    rdd = df.orderBy(order_col).rdd.zipWithIndex().map(lambda p: (*p[0], p[1]))
-    schema = df.schema.add(index_col, "long")
-    return materialise(spark.createDataFrame(rdd, schema))
+    """Dense 0-based index in ``order_col`` order: places within sorted ranges plus the sizes of the ranges before."""
+    ranges = materialise(df.orderBy(order_col).withColumn("__place", F.monotonically_increasing_id()))
+    ranges = ranges.withColumn("__range", F.shiftright("__place", 33))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    shift = ranges.groupBy("__range").count().select("__range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before"))
+    place = F.col("__place").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("__before")
+    return materialise(ranges.join(F.broadcast(shift), "__range").withColumn(index_col, place).drop("__place", "__range", "__before"))
 
 
 def null_model_edges(edges: DataFrame, num_models: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -261,8 +246,8 @@ def null_model_edges(edges: DataFrame, num_models: int = 10, seed: int = DEFAULT
 
     Each node pair is present with probability close to the graph's density: a model draws
     ``round(-P ln(1 - p))`` hashed pairs (P node pairs, p density) and keeps distinct ones,
-    so no pair enumeration is needed.  Weights are drawn with replacement from the real
-    edge weights.  Loops and the weights' join are plain equi-joins on dense indexes.
+    so no pair enumeration is needed; a complete graph gives complete graphs.  Weights are
+    drawn with replacement from the real edge weights.  Loops and the weights' join are plain equi-joins on dense indexes.
     """
     spark = edges.sparkSession
     nodes = _numbered(nodes_of(edges), "node", "idx")
@@ -281,11 +266,15 @@ def null_model_edges(edges: DataFrame, num_models: int = 10, seed: int = DEFAULT
     def h(tag: str):
         return F.abs(F.xxhash64(F.lit(seed), F.col("model"), F.col("t"), F.lit(tag)))
 
-    d = d.select("model", "t", (h("a") % n).alias("ia"), (h("b") % n).alias("ib"), (h("w") % m).alias("widx")).where(
-        F.col("ia") != F.col("ib")
-    )
-    d = d.select("model", F.least("ia", "ib").alias("i"), F.greatest("ia", "ib").alias("j"), "widx")
-    first = d.groupBy("model", "i", "j").agg(F.min("widx").alias("widx"))
+    if p >= 1:
+        every = spark.range(0, num_models * n).select((F.col("id") / n).cast("bigint").alias("model"), (F.col("id") % n).alias("ia"))
+        every = every.where(F.col("ia") < n - 1).withColumn("ib", F.explode(F.sequence(F.col("ia") + 1, F.lit(n - 1).cast("bigint"))))
+        d = every.withColumn("t", F.col("ia") * n + F.col("ib"))
+    else:
+        d = d.select("model", "t", (h("a") % n).alias("ia"), (h("b") % n).alias("ib"))
+    d = d.select("model", "t", "ia", "ib", (h("w") % m).alias("widx")).where(F.col("ia") != F.col("ib"))
+    d = d.select("model", F.least("ia", "ib").alias("i"), F.greatest("ia", "ib").alias("j"), "t", "widx")
+    first = d.groupBy("model", "i", "j").agg(F.min_by("widx", "t").alias("widx"))
     na = nodes.select(F.col("idx").alias("i"), F.col("node").alias("na"))
     nb = nodes.select(F.col("idx").alias("j"), F.col("node").alias("nb"))
     out = first.join(na, "i").join(nb, "j").join(weights.select("widx", "weight"), "widx")

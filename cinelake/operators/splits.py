@@ -96,11 +96,3 @@ def sample_groups(keys: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED) -
     """At most n distinct keys in seeded order (ties by key); a top-n, so it stays small."""
     distinct = keys.select(key).distinct()
     return distinct.orderBy(seeded_hash(seed, key), F.col(key)).limit(n)
-
-
-def sample_per_group(
-    df: DataFrame, group: str, key: str, n: int = 10, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """First n rows of each group in seeded order of ``key``; smaller groups return whole."""
-    ranked = seeded_rank(df, [group], seeded_hash(seed, key), [key], size_col=None)
-    return ranked.where(F.col("pos") <= n).drop("pos")

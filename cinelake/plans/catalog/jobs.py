@@ -19,6 +19,7 @@ from cinelake.operators import catalog as cat
 from cinelake.operators import cleaning, rollups
 from cinelake.operators.profiling import profile_table
 from cinelake.plans.common import load, output_dir, write_parquet
+from cinelake.sources.files import write_csv
 
 PACKAGE = __name__.rsplit(".", 1)[0]
 
@@ -165,9 +166,7 @@ def build_merged_catalog(spark: SparkSession, root: str, out_dir: str | None = N
         details_reviews, rollups.ratings_per_movie(written["ratings"]), rollups.cast_per_movie(written["credits"])
     )
     merged = write_parquet(merged, f"{out}/merged")
-    rollups.lists_to_text(_merged_columns(merged)).write.mode("overwrite").option("header", True).option(
-        "escape", '"'
-    ).csv(f"{out}/merged_text")
+    write_csv(rollups.lists_to_text(_merged_columns(merged)), f"{out}/merged_text")
     cat.source_coverage(merged).write.mode("overwrite").json(f"{out}/coverage")
     cat.source_overlap(merged).write.mode("overwrite").json(f"{out}/overlap")
     return merged.select(*cat.MERGED_SUMMARY_COLUMNS)
@@ -186,7 +185,7 @@ def source_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_completeness(spark: SparkSession, root: str) -> DataFrame:
-    return cat.column_completeness(_merged_columns(merged_catalog(spark, root)))
+    return cat.column_completeness(merged_catalog(spark, root))
 
 
 def genre_counts(spark: SparkSession, root: str, top_n: int = 20) -> DataFrame:

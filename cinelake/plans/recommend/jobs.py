@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.order import DEFAULT_SEED
 from cinelake.operators import cleaning, rules, similarity, splits
-from cinelake.operators.common import with_scalars
+from cinelake.operators.common import materialise, with_scalars
 from cinelake.operators.profiling import histogram as histogram_op
 from cinelake.plans.catalog.jobs import clean_ratings
 from cinelake.plans.common import load, output_dir, write_parquet
@@ -59,9 +59,11 @@ def interaction_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct users and distinct items overall and per split part."""
     split = split_per_user(spark, root)
     tagged = split.select("user_id", "item", F.explode(F.array(F.lit("all"), F.col("part"))).alias("part"))
-    return tagged.groupBy("part").agg(
+    counts = tagged.groupBy("part").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"), F.count_distinct("item").alias("items")
     )
+    parts = spark.range(1).select(F.explode(F.array(F.lit("all"), F.lit("train"), F.lit("test"))).alias("part"))
+    return parts.join(counts, "part", "left").fillna(0)
 
 
 def active_users(spark: SparkSession, root: str, min_count: int = 20) -> DataFrame:
@@ -184,7 +186,7 @@ def cf_evaluation(spark: SparkSession, root: str) -> DataFrame:
 def item_cf_evaluation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Fit similarities on the training split (written out) and evaluate predictions of held-out rows."""
     out = output_dir(spark, "item_cf", out_dir)
-    train, test = _cf_split(spark, root)
+    train, test = map(materialise, _cf_split(spark, root))
     sims = write_parquet(similarity.item_similarity(train, MIN_COMMON_USERS), f"{out}/similarity")
     targets = test.select("user_id", "item", F.col("rating").alias("actual"))
     preds = similarity.predict_ratings(train, targets, sims, TOP_K_SIMILAR)
@@ -199,7 +201,7 @@ def cf_recommend(spark: SparkSession, root: str) -> DataFrame:
 def cf_recommendations(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Top ten unrated films for every user, written out and read back."""
     out = output_dir(spark, "cf_recommendations", out_dir)
-    ratings = deduped(spark, root)
+    ratings = materialise(deduped(spark, root))
     sims = write_parquet(similarity.item_similarity(ratings, MIN_COMMON_USERS), f"{out}/similarity")
     recs = similarity.cf_recommend(ratings, sims, TOP_K_SIMILAR, TOP_N)
     return write_parquet(recs, f"{out}/recommendations")

@@ -180,3 +180,16 @@ def test_json_report_round_trip(spark, scratch_dir):
     assert [(t["movie"], t["weighted_degree"]) for t in back[0]["top_movies"]] == [
         (t["movie"], t["weighted_degree"]) for t in top
     ]
+
+
+def test_long_path_is_one_component(spark):
+    edges = spark.createDataFrame([(f"n{i:04}", f"n{i + 1:04}", 1) for i in range(400)], "src string, dst string, weight long")
+    components = graph.connected_components(edges).collect()
+    assert len(components) == 401 and {r["component"] for r in components} == {"n0000"}
+
+
+def test_complete_graph_has_complete_baselines(spark):
+    names = "abcde"
+    edges = spark.createDataFrame([(a, b, 2) for i, a in enumerate(names) for b in names[i + 1 :]], "src string, dst string, weight long")
+    rows = graph.null_model_edges(edges, num_models=3).collect()
+    assert len({(r["model"], r["src"], r["dst"]) for r in rows}) == len(rows) == 30
