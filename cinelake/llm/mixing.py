@@ -176,9 +176,11 @@ def mixed_documents(docs: DataFrame, block_words: int = 2048, weights: tuple[int
     Documents without words have nothing to take and are left out.
     """
     columns = docs.columns
-    sized = materialise(docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")))
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    row = F.struct(*[F.col(f"`{c}`") for c in columns])
+    sized = materialise(docs.select("doc_id", "source", words.alias("size"), F.xxhash64("text").alias("print"), row.alias("row")))
     targets = materialise(source_targets(sized, weights))
-    positions = materialise(word_positions(sized.select("doc_id", "source", "size", F.xxhash64("text").alias("print")), targets))
+    positions = materialise(word_positions(sized.select("doc_id", "source", "size", "print"), targets))
     draws = drawn_blocks(docs.sparkSession, targets, block_words)
     pieces = block_pieces(positions, block_words).join(draws, ["source_no", "block"]).withColumn("taken", taken_words()).filter("taken > 0")
     stretch = F.struct((F.col("first") - F.col("start")).alias("word"), "taken")
@@ -190,7 +192,7 @@ def mixed_documents(docs: DataFrame, block_words: int = 2048, weights: tuple[int
         word = re.compile(WORD)
         for batch in batches:
             texts = []
-            for text, parts in zip(batch["text"], batch["stretches"]):
+            for text, parts in zip(batch["text"], batch["__stretches"]):
                 spans = [m.span() for m in word.finditer(text)]
                 if sum(p["taken"] for p in parts) == len(spans):
                     texts.append(text)
@@ -206,7 +208,7 @@ def mixed_documents(docs: DataFrame, block_words: int = 2048, weights: tuple[int
                 texts.append("".join(out))
             yield batch.assign(text=texts, n_chars=[len(t) for t in texts])[columns]
 
-    joined = sized.withColumn("print", F.xxhash64("text")).join(stretches, ["doc_id", "print"]).select(*columns, "stretches")
+    joined = sized.join(stretches, ["doc_id", "print"]).select("row.*", F.col("stretches").alias("__stretches"))
     return joined.mapInPandas(cut, docs.schema)
 
 

@@ -220,11 +220,13 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
             done = max(done, end)
         return "".join([*out, text[done:]])
 
+    columns = docs.columns
+
     def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [redacted(t) for t in batch["text"]]
             sizes = pd.array([len(t) if isinstance(t, str) else None for t in texts], dtype="Int64")
-            yield batch.assign(text=texts, n_chars=sizes)
+            yield batch.assign(text=texts, n_chars=sizes)[columns]
 
     return docs.mapInPandas(rewrite, docs.schema)
 
