@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import heapq
 import os
+import struct
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,66 +28,44 @@ from cinelake.sources.tables import read_table
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
-class WordTokens:
-    """Token ids of texts, each distinct word tokenised once.
+class WordTokens(dict):
+    """Token ids of words in UTF-8, as little-endian unsigned 32-bit numbers, found when first asked for.
 
     For byte-level tokenizers that lower-case text and split it into runs of letters, digits
     and other signs.  As no token crosses white space, the ids of a text are those of its
     words in order.  Latin words, also before punctuation marks, go straight to the merge
-    rules; all others take the tokenizer's full path.  The memory of words is emptied when it
-    holds ``limit`` of them.
+    rules; all others take the tokenizer's full path.  It is emptied when it holds ``limit``
+    words.
     """
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
+    def __init__(self, definition: str, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.merge = self.tokenizer.model.tokenize
+        self.marks = {"": []}
         self.limit = limit
-        self.forget()
 
-    def forget(self) -> None:
-        self.code: dict[bytes, int] = {}
-        self.stems: dict[str, list[int]] = {"": []}
-        self.flat = np.empty(0, np.uint32)
-        self.start = np.empty(0, np.int64)
-        self.length = np.empty(0, np.int64)
-
-    def word(self, text: str) -> list[int]:
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
         stem = text.rstrip(".,!?;:")
         marks, stem = text[len(stem) :], stem.lower()
-        if not (stem.isalpha() and (stem.isascii() or max(stem) < "\u0250")):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        if stem not in self.stems:
+        if stem.isalpha() and (stem.isascii() or max(stem) < "\u0250"):
+            if marks not in self.marks:
+                self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
             letters = stem if stem.isascii() else stem.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
-            self.stems[stem] = [t.id for t in self.merge(letters)]
-        if marks not in self.stems:
-            self.stems[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
-        return self.stems[stem] + self.stems[marks]
-
-    def learn(self, words: list[bytes]) -> None:
-        ids = [self.word(w.decode("utf-8", "replace")) for w in words]
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.code.update(zip(words, range(len(self.code), len(self.code) + len(words))))
-        self.start = np.concatenate([self.start, len(self.flat) + np.cumsum(length) - length])
-        self.length = np.concatenate([self.length, length])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum()))])
-
-    def ids(self, texts: pd.Series) -> list[np.ndarray]:
-        split = [utf8(t).split() for t in texts]
-        if len(self.code) > self.limit:
-            self.forget()
-        if new := {w for words in split for w in words if w not in self.code}:
-            self.learn(list(new))
-        out = []
-        for words in split:
-            codes = np.fromiter(map(self.code.__getitem__, words), np.int64, len(words))
-            length = self.length[codes]
-            ends = np.cumsum(length)
-            total = int(ends[-1]) if len(ends) else 0
-            out.append(self.flat[np.arange(total) + np.repeat(self.start[codes] - ends + length, length)])
-        return out
+            ids = [t.id for t in self.merge(letters)] + self.marks[marks]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+    def ids(self, text: object) -> bytes:
+        """The ids of a whole text; a null text has none."""
+        if len(self) > self.limit:
+            self.clear()
+        return b"".join(map(self.__getitem__, utf8(text).split()))
 
 
 def tokenise(docs: DataFrame, tokenizer_file: str, sequence: int = 4096, end_id: int = 2) -> DataFrame:
@@ -102,13 +80,14 @@ def tokenise(docs: DataFrame, tokenizer_file: str, sequence: int = 4096, end_id:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = WordTokens(definition)
+        end, step = struct.pack("<I", end_id), 4 * sequence
         for batch in batches:
             for part in slices(batch["text"]):
-                rows = batch.iloc[part]
                 out = []
-                for doc_id, ids in zip(rows["doc_id"], tokens.ids(rows["text"])):
-                    ids = np.append(ids, end_id).astype("<u4")
-                    out += [(doc_id, at, len(ids[at : at + sequence]), len(ids), ids[at : at + sequence].tobytes()) for at in range(0, len(ids), sequence)]
+                for doc_id, text in zip(batch["doc_id"].iloc[part], batch["text"].iloc[part]):
+                    ids = tokens.ids(text) + end
+                    pieces = [ids[at : at + step] for at in range(0, len(ids), step)]
+                    out += [(doc_id, i * sequence, len(piece) // 4, len(ids) // 4, piece) for i, piece in enumerate(pieces)]
                 yield pd.DataFrame(out, columns=["doc_id", "start", "length", "doc_tokens", "ids"]).astype({"doc_id": "Int64"})
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
