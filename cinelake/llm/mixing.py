@@ -104,7 +104,8 @@ def drawn_blocks(spark: SparkSession, targets: DataFrame, block_words: int, shar
     """The blocks of every output shard: ``shard``, ``source_no``, ``block``, ``pass``, ``part``.
 
     ``part`` is 1 but for a source's last draw, which takes only the share of its block that
-    is still due.  One row per source goes through Spark's driver.
+    is still due.  One row per source goes through Spark's driver.  Spark takes the result for
+    as small as the list of shards, so joins must ask for a merge to keep it from being broadcast.
     """
     sources = []
     for r in targets.filter("source_size > 0").select("source_no", "source_size", "target").collect():
@@ -162,7 +163,7 @@ def mixture_shares(docs: DataFrame, block_words: int = 64, weights: tuple[int, .
     positions = materialise(word_positions(sizes, targets))
     uses = drawn_blocks(docs.sparkSession, targets, block_words).groupBy("source_no", "block", "part").count()
     key = ["doc_id", "size", "source_size", "target", "source_no", "start"]
-    pieces = block_pieces(positions, block_words).join(uses, ["source_no", "block"], "left")
+    pieces = block_pieces(positions, block_words).join(uses.hint("merge"), ["source_no", "block"], "left")
     taken = F.coalesce(F.sum(taken_words() * F.col("count")), F.lit(0)).alias("taken")
     result = ["doc_id", "size", "source_size", "target", "taken"]
     return pieces.groupBy(*key).agg(taken).select(*result).unionByName(positions.filter("size = 0").withColumn("taken", F.lit(0).cast("bigint")).select(*result))
@@ -182,7 +183,7 @@ def mixed_documents(docs: DataFrame, block_words: int = 2048, weights: tuple[int
     targets = materialise(source_targets(sized, weights))
     positions = materialise(word_positions(sized.select("doc_id", "source", "size", "print"), targets))
     draws = drawn_blocks(docs.sparkSession, targets, block_words)
-    pieces = block_pieces(positions, block_words).join(draws, ["source_no", "block"]).withColumn("taken", taken_words()).filter("taken > 0")
+    pieces = block_pieces(positions, block_words).join(draws.hint("merge"), ["source_no", "block"]).withColumn("taken", taken_words()).filter("taken > 0")
     stretch = F.struct((F.col("first") - F.col("start")).alias("word"), "taken")
     key = ["doc_id", "source_no", "start", "print"]
     stretches = pieces.groupBy(*key, "pass").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
