@@ -29,7 +29,7 @@ def utf8(text: object) -> bytes:
     return text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
 
 
-def slices(texts: pd.Series, chars: int = 4_000_000) -> Iterator[slice]:
+def slices(texts: pd.Series, chars: int = 1_000_000) -> Iterator[slice]:
     """Cut a batch into runs of rows of about ``chars`` characters, so that memory stays level."""
     sizes = texts.str.len().fillna(0).to_numpy(dtype=np.int64)
     start, total = 0, 0
