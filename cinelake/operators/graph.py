@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake.functions.order import DEFAULT_SEED, seeded_hash
-from cinelake.operators.common import materialise, with_scalars
+from cinelake.operators.common import materialise, numbered, with_scalars
 from cinelake.operators.components import component_roots
 
 
@@ -231,16 +231,6 @@ def length_digit_partition(edges: DataFrame) -> DataFrame:
 
 # ---- significance -----------------------------------------------------------------------
 
-def _numbered(df: DataFrame, order_col: str, index_col: str) -> DataFrame:
-    """Dense 0-based index in ``order_col`` order: places within sorted ranges plus the sizes of the ranges before."""
-    ranges = materialise(df.orderBy(order_col).withColumn("__place", F.monotonically_increasing_id()))
-    ranges = ranges.withColumn("__range", F.shiftright("__place", 33))
-    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    shift = ranges.groupBy("__range").count().select("__range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before"))
-    place = F.col("__place").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("__before")
-    return materialise(ranges.join(F.broadcast(shift), "__range").withColumn(index_col, place).drop("__place", "__range", "__before"))
-
-
 def null_model_edges(edges: DataFrame, num_models: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Random baseline graphs ``(model, src, dst, weight)`` on the same nodes.
 
@@ -250,9 +240,9 @@ def null_model_edges(edges: DataFrame, num_models: int = 10, seed: int = DEFAULT
     drawn with replacement from the real edge weights.  Loops and the weights' join are plain equi-joins on dense indexes.
     """
     spark = edges.sparkSession
-    nodes = _numbered(nodes_of(edges), "node", "idx")
+    nodes = numbered(nodes_of(edges), "node", "idx")
     real = edges.where(F.col("src") != F.col("dst"))
-    weights = _numbered(real.select(F.concat_ws("\u0001", "src", "dst").alias("key"), "weight"), "key", "widx")
+    weights = numbered(real.select(F.concat_ws("\u0001", "src", "dst").alias("key"), "weight"), "key", "widx")
     counts = with_scalars(nodes.agg(F.count(F.lit(1)).alias("n")), real.agg(F.count(F.lit(1)).alias("m"))).first()
     n, m = int(counts["n"]), int(counts["m"])
     pairs = n * (n - 1) / 2

@@ -10,11 +10,15 @@ only neighbours of items being predicted are ever joined to a user's history.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.titles import title_key_catalog
-from cinelake.operators.common import with_scalars
+from cinelake.operators.common import materialise, numbered, with_scalars
 
 
 def item_similarity(
@@ -95,19 +99,80 @@ def predict_ratings(history: DataFrame, targets: DataFrame, similarity: DataFram
     return pred
 
 
-def cf_recommend(history: DataFrame, similarity: DataFrame, top_k: int = 20, n: int = 10) -> DataFrame:
-    """Top n unrated items per user by predicted rating (ties by item)."""
-    nbrs = directed(similarity).where(F.col("similarity") > 0).select(
-        F.col("item").alias("other"), F.col("neighbor").alias("target"), "similarity"
-    )
-    h = history.select("user_id", F.col("item").alias("other"), "rating")
-    rated = history.select("user_id", F.col("item").alias("target"))
-    triples = h.join(nbrs, "other").join(rated, ["user_id", "target"], "left_anti")
-    pred = _weighted_prediction(triples, top_k)
+def _best_unrated(history: pd.DataFrame, near: pd.DataFrame, top_k: int, n: int, chunk: int = 4_000_000) -> Iterator[pd.DataFrame]:
+    """Each user's ``n`` best unrated targets among those in ``near``, for users whose whole ratings are in ``history``.
+
+    Users are taken in runs with about ``chunk`` (rated film, neighbour) pairs, so memory stays level.
+    """
+    near = near.sort_values(["target", "similarity", "other"], ascending=[True, False, True])
+    target, closeness = near["target"].to_numpy(), near["similarity"].to_numpy()
+    by_other = np.argsort(near["other"].to_numpy(), kind="stable")
+    others = near["other"].to_numpy()[by_other]
+    history = history.sort_values("user_id")
+    users, user = np.unique(history["user_id"].to_numpy(), return_inverse=True)
+    rated, rating = history["other"].to_numpy(), history["rating"].to_numpy(dtype=float)
+    first = np.searchsorted(others, rated, side="left")
+    count = np.searchsorted(others, rated, side="right") - first
+    films = max(int(target.max()), int(rated.max())) + 1
+    ends = np.searchsorted(user, np.arange(len(users)), side="right")
+    pairs = np.cumsum(count)[ends - 1]
+    start = done = 0
+    while start < len(history):
+        last = max(np.searchsorted(pairs, done + chunk, side="right") - 1, user[start])
+        rows = slice(start, ends[last])
+        start, done = ends[last], pairs[last]
+        width = count[rows]
+        if not width.sum():
+            continue
+        inside = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+        place = by_other[np.repeat(first[rows], width) + inside]
+        who = np.repeat(user[rows], width)
+        order = np.argsort(who * len(near) + place)
+        place, who, given = place[order], who[order], np.repeat(rating[rows], width)[order]
+        key = who * films + target[place]
+        opens = np.flatnonzero(np.diff(key, prepend=-1))
+        rank = np.arange(len(key)) - np.repeat(opens, np.diff(opens, append=len(key)))
+        weight = np.where(rank < top_k, closeness[place], 0.0)
+        predicted = np.add.reduceat(weight * given, opens) / np.add.reduceat(weight, opens)
+        unrated = ~np.isin(key[opens], user[rows] * films + rated[rows])
+        key, predicted = key[opens][unrated], predicted[unrated]
+        best = np.lexsort((key, -predicted, key // films))
+        who = key[best] // films
+        opens = np.flatnonzero(np.diff(who, prepend=-1))
+        top = best[np.arange(len(who)) - np.repeat(opens, np.diff(opens, append=len(who))) < n]
+        yield pd.DataFrame({"user_id": users[key[top] // films], "target": key[top] % films, "predicted": predicted[top]})
+
+
+def cf_recommend(
+    history: DataFrame, similarity: DataFrame, top_k: int = 20, n: int = 10, users_per_block: int = 1024, items_per_block: int = 512
+) -> DataFrame:
+    """Top n unrated items per user by predicted rating (ties by item).
+
+    Blocks of users meet blocks of target items.  A task finds the ``top_k`` nearest rated
+    items of each user and target in NumPy and passes on n rows per user, so the (user, rated
+    item, neighbour) combinations are never shuffled.
+    """
+    links = directed(similarity).where(F.col("similarity") > 0)
+    items = numbered(links.select("item").distinct(), "item", "idx")
+    index = lambda column: items.select(F.col("item").alias(column), F.col("idx").alias(f"{column}_idx"))
+    links = links.join(index("item"), "item").join(index("neighbor"), "neighbor")
+    links = links.select(F.col("item_idx").alias("target"), F.col("neighbor_idx").alias("other"), "similarity")
+    rated = materialise(history.join(index("item"), "item").select("user_id", F.col("item_idx").alias("other"), "rating"))
+    user_blocks = max(1, -(-rated.select("user_id").distinct().count() // users_per_block))
+    item_blocks = max(1, -(-items.count() // items_per_block))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+    left = rated.withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(user_blocks).cast("bigint"))).withColumn("items", every(item_blocks))
+    right = links.withColumn("items", F.pmod("target", F.lit(item_blocks).cast("bigint"))).withColumn("users", every(user_blocks))
+
+    def cell(mine: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
+        found = [] if mine.empty or near.empty else list(_best_unrated(mine, near, top_k, n))
+        return pd.concat(found) if found else pd.DataFrame({"user_id": np.empty(0, np.int64), "target": np.empty(0, np.int64), "predicted": np.empty(0)})
+
+    cells = left.groupBy("users", "items").cogroup(right.groupBy("users", "items"))
+    best = cells.applyInPandas(cell, "user_id bigint, target bigint, predicted double")
     w = Window.partitionBy("user_id").orderBy(F.desc("predicted"), F.asc("target"))
-    return pred.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= n).select(
-        "user_id", "rank", F.col("target").alias("item"), F.col("predicted").alias("predicted_rating")
-    )
+    top = best.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= n)
+    return top.join(items, top["target"] == items["idx"]).select("user_id", "rank", "item", F.col("predicted").alias("predicted_rating"))
 
 
 def cf_user_metrics(predictions: DataFrame, precision_k: int = 10, relevant_threshold: float = 4.0) -> DataFrame:
