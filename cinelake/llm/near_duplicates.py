@@ -12,6 +12,9 @@
 4. The similarity of a pair's sketches, taken over the smallest values of their union, sorts
    out distant pairs; the full shingle sets confirm the others.
 5. Connected components of the confirmed links are the groups.
+6. Strays: in lists whose members are in several groups, a few texts outside the largest
+   group meet the members of the others.  This is repeated, with other texts, until it finds no
+   further link.
 """
 
 from __future__ import annotations
@@ -75,16 +78,47 @@ def text_sketches(docs: DataFrame, shingle: int = 4, sketch_size: int = 64, list
     return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")).mapInPandas(sketch, schema)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs (``a`` < ``b``) of every listed node with the best-connected node of each of its lists."""
-    listed = nodes.select("id", F.explode("keys").alias("key"))
+def inverted_lists(nodes: DataFrame) -> DataFrame:
+    """Members (``key``, ``id``, ``n_shingles``, ``members``) of every list that two or more nodes share."""
+    listed = nodes.select("id", "n_shingles", F.explode("keys").alias("key"))
     shared = listed.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
-    members = materialise(listed.join(shared, "key"))
-    overlap = members.groupBy("id").agg(F.sum("members").alias("overlap"))
-    hubs = members.join(overlap, "id").groupBy("key").agg(F.max(F.struct("overlap", (-F.col("id")).alias("minus_id"))).alias("best"))
+    return materialise(listed.join(shared, "key"))
+
+
+def hub_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of every listed node with the best-connected node of each of its lists."""
+    overlap = lists.groupBy("id").agg(F.sum("members").alias("overlap"))
+    hubs = lists.join(overlap, "id").groupBy("key").agg(F.max(F.struct("overlap", (-F.col("id")).alias("minus_id"))).alias("best"))
     hub = -F.col("best.minus_id")
-    pairs = members.join(hubs, "key").filter(F.col("id") != hub).select(F.least("id", hub).alias("a"), F.greatest("id", hub).alias("b")).distinct()
-    return materialise(pairs, replaces=members)
+    pairs = lists.join(hubs, "key").filter(F.col("id") != hub).select(F.least("id", hub).alias("a"), F.greatest("id", hub).alias("b")).distinct()
+    return materialise(pairs)
+
+
+def stray_pairs(lists: DataFrame, roots: DataFrame, tested: DataFrame, percent: int, turn: int, strays: int = 4) -> DataFrame:
+    """Untested pairs (``a`` < ``b``) of a few strays of each list with the list's members of other groups.
+
+    ``roots`` gives the groups found so far.  A stray is a member outside the list's largest
+    group.  Up to ``strays`` of them are drawn by a hash that changes with ``turn``; those that
+    share most lists with other groups come first, because two linked texts share about half
+    of their lists.  Pairs whose sizes rule out a link are left out.  A list of n texts gives
+    at most ``strays`` times n pairs, and none once its members are in one group.
+    """
+    grouped = lists.select("key", "id", "n_shingles").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    sizes = grouped.groupBy("key", "root").count()
+    mixed = sizes.groupBy("key").agg(F.count("*").alias("groups"), F.max(F.struct("count", "root"))["root"].alias("main")).filter("groups > 1")
+    members = materialise(grouped.join(mixed.select("key", "main"), "key"))
+
+    outside = members.filter("root != main")
+    chance = (F.pmod(F.xxhash64("key", "id", F.lit(turn)), F.lit(1 << 30)) + 1) / float((1 << 30) + 1)
+    weighed = outside.join(outside.groupBy("id").agg(F.pow(F.count("*"), F.lit(4)).alias("weight")), "id")
+    drawn = F.struct((F.log(chance) / F.col("weight")).alias("draw"), F.col("id").alias("stray"), F.col("root").alias("stray_root"), F.col("n_shingles").alias("stray_size"))
+    slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(strays))
+    chosen = weighed.groupBy("key", slot.alias("slot")).agg(F.max(drawn).alias("chosen")).select("key", "chosen.*")
+
+    pairs = members.join(chosen, "key").filter("root != stray_root")
+    pairs = pairs.filter(100 * F.least("n_shingles", "stray_size") >= percent * F.greatest("n_shingles", "stray_size"))
+    pairs = pairs.select(F.least("id", "stray").alias("a"), F.greatest("id", "stray").alias("b")).distinct()
+    return materialise(pairs.join(tested, ["a", "b"], "left_anti"), replaces=members)
 
 
 def sketch_similarity(left: str, right: str, size: int) -> F.Column:
@@ -110,6 +144,23 @@ def _confirm(percent: int, shingle: int):
     return confirm
 
 
+def confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, shingle: int, sketch_size: int, slack: float) -> DataFrame:
+    """The pairs whose full shingle sets overlap enough; sketches sort out distant ones first."""
+    side = lambda s: nodes.select(F.col("id").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"n_{s}"))
+    near = pairs.join(side("a"), "a").join(side("b"), "b")
+    near = near.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    near = near.filter(sketch_similarity("sketch_a", "sketch_b", sketch_size) >= percent / 100 - slack)
+    likely = materialise(near.select("a", "b").distinct())
+
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = materialise(texts.join(wanted.hint("merge"), "id"))
+    text_of = lambda s: texts.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}"))
+    links = likely.hint("merge").join(text_of("a"), "a").hint("merge").join(text_of("b"), "b").mapInPandas(_confirm(percent, shingle), "a bigint, b bigint")
+    links = materialise(links)
+    discard(texts, likely)
+    return links
+
+
 def near_duplicates(
     docs: DataFrame,
     percent: int = 80,
@@ -135,23 +186,23 @@ def near_duplicates(
     sets = ["set_a", "set_b", "n_shingles"]
     usable = sketches.filter("n_shingles > 0 and id is not null")
     nodes = materialise(usable.groupBy(*sets).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys")))
-    pairs = candidate_pairs(nodes)
-
-    side = lambda s: nodes.select(F.col("id").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"n_{s}"))
-    near = pairs.join(side("a"), "a").join(side("b"), "b")
-    near = near.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    near = near.filter(sketch_similarity("sketch_a", "sketch_b", sketch_size) >= percent / 100 - slack)
-    likely = materialise(near.select("a", "b").distinct(), replaces=pairs)
-
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    texts = materialise(texts.join(wanted.hint("merge"), "id"))
-    text_of = lambda s: texts.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}"))
-    links = likely.hint("merge").join(text_of("a"), "a").hint("merge").join(text_of("b"), "b").mapInPandas(_confirm(percent, shingle), "a bigint, b bigint")
-    links = materialise(links)
-    discard(texts, likely)
-
+    confirm = lambda pairs: confirmed_links(pairs, nodes, texts, percent, shingle, sketch_size, slack)
+    lists = inverted_lists(nodes)
+    pairs = hub_pairs(lists)
+    links = confirm(pairs)
     roots = component_roots(links, "a", "b")
+    tested, turn = pairs, 0
+    while True:
+        turn += 1
+        pairs = stray_pairs(lists, roots, tested, percent, turn)
+        found = confirm(pairs)
+        if found.isEmpty():
+            break
+        tested = tested.unionByName(pairs)
+        links = links.unionByName(found)
+        roots = component_roots(links, "a", "b")
+    discard(lists)
     groups = nodes.join(roots, nodes["id"] == roots["node"], "left").select(*sets, F.coalesce("root", "id").alias("component"))
     single = sketches.select("id", *sets).filter("n_shingles = 0 or id is null").withColumn("component", F.col("id"))
     linked = usable.select("id", *sets).join(groups, sets).select("id", *sets, "component")
