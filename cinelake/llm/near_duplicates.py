@@ -12,9 +12,10 @@
 4. The similarity of a pair's sketches, taken over the smallest values of their union, sorts
    out distant pairs; the full shingle sets confirm the others.
 5. Connected components of the confirmed links are the groups.
-6. Strays: in lists whose members are in several groups, a few texts outside the largest
-   group meet the members of the others.  This is repeated, with other texts, until it finds no
-   further link.
+6. Texts that share a list but ended in different groups are compared exhaustively.  With the
+   shingles of each text ordered from rare to frequent, a linked pair must share one among the
+   first few of both texts, so texts that have a long passage in common, but too little for a
+   link, are not paired.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ from cinelake.operators.components import component_roots
 from cinelake.sources.tables import read_table
 
 RUN = 3
+#: Leading bits of a shingle's hash by which occurrences are counted.
+COUNT_BITS = 20
+#: Bits of the table that tells which texts are wanted, as a power of two.
+ID_BITS = 24
 
 
 def _runs(values: np.ndarray, width: int) -> np.ndarray:
@@ -94,31 +99,107 @@ def hub_pairs(lists: DataFrame) -> DataFrame:
     return materialise(pairs)
 
 
-def stray_pairs(lists: DataFrame, roots: DataFrame, tested: DataFrame, percent: int, turn: int, strays: int = 4) -> DataFrame:
-    """Untested pairs (``a`` < ``b``) of a few strays of each list with the list's members of other groups.
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` joined with those of ``ids`` by ``id``.
 
-    ``roots`` gives the groups found so far.  A stray is a member outside the list's largest
-    group.  Up to ``strays`` of them are drawn by a hash that changes with ``turn``; those that
-    share most lists with other groups come first, because two linked texts share about half
-    of their lists.  Pairs whose sizes rule out a link are left out.  A list of n texts gives
-    at most ``strays`` times n pairs, and none once its members are in one group.
+    A bit table of fixed size, with a bit for each hashed id, leaves out most other texts
+    before any text is shuffled.
     """
-    grouped = lists.select("key", "id", "n_shingles").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    sizes = grouped.groupBy("key", "root").count()
-    mixed = sizes.groupBy("key").agg(F.count("*").alias("groups"), F.max(F.struct("count", "root"))["root"].alias("main")).filter("groups > 1")
-    members = materialise(grouped.join(mixed.select("key", "main"), "key"))
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << ID_BITS))
+    set_bits = ids.select(F.shiftright(place, 3).alias("byte"), F.pow(F.lit(2), F.pmod(place, F.lit(8))).cast("int").alias("bit"))
+    found = set_bits.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(1 << (ID_BITS - 3), dtype=np.uint8)
+    table[found["byte"].to_numpy()] = found["bits"].to_numpy()
 
-    outside = members.filter("root != main")
-    chance = (F.pmod(F.xxhash64("key", "id", F.lit(turn)), F.lit(1 << 30)) + 1) / float((1 << 30) + 1)
-    weighed = outside.join(outside.groupBy("id").agg(F.pow(F.count("*"), F.lit(4)).alias("weight")), "id")
-    drawn = F.struct((F.log(chance) / F.col("weight")).alias("draw"), F.col("id").alias("stray"), F.col("root").alias("stray_root"), F.col("n_shingles").alias("stray_size"))
-    slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(strays))
-    chosen = weighed.groupBy("key", slot.alias("slot")).agg(F.max(drawn).alias("chosen")).select("key", "chosen.*")
+    @F.pandas_udf("boolean")
+    def wanted(place: pd.Series) -> pd.Series:
+        at = place.to_numpy(dtype=np.int64)
+        return pd.Series((table[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
 
-    pairs = members.join(chosen, "key").filter("root != stray_root")
-    pairs = pairs.filter(100 * F.least("n_shingles", "stray_size") >= percent * F.greatest("n_shingles", "stray_size"))
-    pairs = pairs.select(F.least("id", "stray").alias("a"), F.greatest("id", "stray").alias("b")).distinct()
-    return materialise(pairs.join(tested, ["a", "b"], "left_anti"), replaces=members)
+    return texts.filter("id is not null").filter(wanted(place)).join(ids, "id")
+
+
+def split_members(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """Nodes (``id``, ``root``) of all lists whose members are in several groups; ``roots`` gives the groups."""
+    grouped = lists.select("key", "id").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    split = grouped.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least != most")
+    return materialise(grouped.join(split.select("key"), "key").select("id", "root").distinct())
+
+
+def shingle_counts(texts: DataFrame, shingle: int) -> np.ndarray:
+    """Number of shingles in the texts by the leading bits of their hash.
+
+    The table has the same size for any input.  It only serves to order shingles: a frequent
+    one stands out from the others that share its entry.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in batches:
+            for part in slices(batch["text"]):
+                for s in shingle_sets(batch["text"].iloc[part], shingle):
+                    np.add.at(total, s >> np.uint64(64 - COUNT_BITS), 1)
+        entry = np.flatnonzero(total)
+        yield pd.DataFrame({"entry": entry, "n": total[entry]})
+
+    summed = texts.select("text").mapInPandas(count, "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts[summed["entry"].to_numpy()] = summed["n"].to_numpy()
+    return counts
+
+
+def rare_shingles(texts: DataFrame, counts: np.ndarray, percent: int, shingle: int) -> DataFrame:
+    """The rarest shingles of each text, of which any linked text must have one.
+
+    Returns (``value``, ``id``, ``root``, ``n``, ``place``): ``n`` is the number of the text's
+    shingles and ``place`` how many of them are rarer.
+    """
+
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                rows = batch.iloc[part]
+                sets = shingle_sets(rows["text"], shingle)
+                sizes = np.array([len(s) for s in sets], dtype=np.int64)
+                kept = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
+                values = [s[np.lexsort((s, counts[s >> np.uint64(64 - COUNT_BITS)]))[:k]] for s, k in zip(sets, kept)]
+                yield pd.DataFrame({
+                    "value": np.concatenate(values).view(np.int64),
+                    "id": np.repeat(rows["id"].to_numpy(), kept),
+                    "root": np.repeat(rows["root"].to_numpy(), kept),
+                    "n": np.repeat(sizes, kept),
+                    "place": np.concatenate([np.arange(k) for k in kept]),
+                })
+
+    return texts.mapInPandas(first, "value bigint, id bigint, root bigint, n bigint, place bigint")
+
+
+def remaining_pairs(members: DataFrame, texts: DataFrame, percent: int, shingle: int, block: int = 2000) -> DataFrame:
+    """All pairs (``a`` < ``b``) of members of different groups that can still be linked.
+
+    If sets of m <= n shingles are linked, their first common shingle in any fixed order has
+    enough others behind it in both sets.  That leaves about a ninth of the smaller set and a
+    fifth of the larger one to look at, at 80 per cent.  Members of a shingle's largest group
+    do not meet each other, and the texts of a frequent shingle are dealt out in blocks.
+    """
+    texts = materialise(texts_of(texts, members))
+    rare = materialise(rare_shingles(texts, shingle_counts(texts, shingle), percent, shingle), replaces=texts)
+    sizes = rare.groupBy("value", "root").count()
+    shared = sizes.groupBy("value").agg(F.count("*").alias("groups"), F.max(F.struct("count", "root"))["root"].alias("main"), F.sum("count").alias("held")).filter("groups > 1")
+    held = rare.join(shared, "value").select("value", "id", "root", "n", "place", (F.col("root") != F.col("main")).alias("outside"), F.ceil(F.col("held") / block).alias("blocks"))
+    held = materialise(held, replaces=rare)
+
+    small = held.filter((100 + percent) * (F.col("n") - F.col("place")) >= 2 * percent * F.col("n"))
+    small = small.select("value", "outside", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.struct("n", "id").alias("s"), F.col("root").alias("root_s"), F.col("place").alias("place_s"))
+    meets = F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    large = held.withColumn("meets", F.explode(meets)).withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    large = large.select("value", F.col("meets").alias("outside"), "block", F.struct("n", "id").alias("l"), F.col("root").alias("root_l"), F.col("place").alias("place_l"))
+
+    behind = F.least(F.col("s.n") - F.col("place_s"), F.col("l.n") - F.col("place_l"))
+    near = (F.col("s") < F.col("l")) & (F.col("root_s") != F.col("root_l")) & (100 * F.col("s.n") >= percent * F.col("l.n"))
+    near = near & ((100 + percent) * behind >= percent * (F.col("s.n") + F.col("l.n")))
+    pairs = small.join(large, ["value", "outside", "block"]).filter(near)
+    return materialise(pairs.select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b")).distinct(), replaces=held)
 
 
 def sketch_similarity(left: str, right: str, size: int) -> F.Column:
@@ -152,8 +233,7 @@ def confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percen
     near = near.filter(sketch_similarity("sketch_a", "sketch_b", sketch_size) >= percent / 100 - slack)
     likely = materialise(near.select("a", "b").distinct())
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = materialise(texts.join(wanted, "id"))
+    texts = materialise(texts_of(texts, likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     text_of = lambda s: texts.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}"))
     links = likely.hint("merge").join(text_of("a"), "a").hint("merge").join(text_of("b"), "b").mapInPandas(_confirm(percent, shingle), "a bigint, b bigint")
     links = materialise(links)
@@ -189,20 +269,11 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     confirm = lambda pairs: confirmed_links(pairs, nodes, texts, percent, shingle, sketch_size, slack)
     lists = inverted_lists(nodes)
-    pairs = hub_pairs(lists)
-    links = confirm(pairs)
-    roots = component_roots(links, "a", "b")
-    tested, turn = pairs, 0
-    while True:
-        turn += 1
-        pairs = stray_pairs(lists, roots, tested, percent, turn)
-        found = confirm(pairs)
-        if found.isEmpty():
-            break
-        tested = tested.unionByName(pairs)
-        links = links.unionByName(found)
-        roots = component_roots(links, "a", "b")
+    links = confirm(hub_pairs(lists))
+    members = split_members(lists, component_roots(links, "a", "b"))
     discard(lists)
+    links = links.unionByName(confirm(remaining_pairs(members, texts, percent, shingle)))
+    roots = component_roots(links, "a", "b")
     groups = nodes.join(roots, nodes["id"] == roots["node"], "left").select(*sets, F.coalesce("root", "id").alias("component"))
     single = sketches.select("id", *sets).filter("n_shingles = 0 or id is null").withColumn("component", F.col("id"))
     linked = usable.select("id", *sets).join(groups, sets).select("id", *sets, "component")

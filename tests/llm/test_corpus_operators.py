@@ -62,6 +62,27 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert all(r["kept"] == (i == group[i]) for i, r in found.items())
 
 
+def test_near_duplicates_among_texts_with_a_long_common_passage(spark):
+    """Any two texts have a similarity of 0.77 by their common passage; every fourth text has a partner at 0.81."""
+    common = [f"c{i}" for i in range(350)]
+    texts = []
+    for i in range(600):
+        own = [f"o{i}x{k}" for k in range(53)]
+        texts.append(" ".join(common + own))
+        if i % 4 == 0:
+            texts.append(" ".join(common + own[:12] + [f"p{i}x{k}" for k in range(41)]))
+    sets = [{tuple(w[k : k + 4]) for k in range(len(w) - 3)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                group[a] = group[b]
+    assert len(set(group)) == 600
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(table(spark, texts)).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_near_duplicates_of_an_empty_table_and_of_rows_without_id(spark, docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
     rows = near_duplicates.near_duplicates(spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (1, "a b c d")], "doc_id long, text string")).collect()
