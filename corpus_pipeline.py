@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = materialise(near_duplicates(docs).filter("not kept").select("doc_id").distinct())
+    """Keep the document with the smallest id of each group of near duplicates, by runs of five words."""
+    dropped = materialise(near_duplicates(docs, shingle=5).filter("not kept").select("doc_id").distinct())
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

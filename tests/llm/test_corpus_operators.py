@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cinelake.llm import language, licenses, mixing, near_duplicates, packing, quality, secrets, spot_signatures, toxicity, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -83,6 +84,15 @@ def test_near_duplicates_among_texts_with_a_long_common_passage(spark):
     assert found == dict(enumerate(group))
 
 
+def test_pipeline_compares_runs_of_five_words(spark):
+    """Five changed words of 200 leave a similarity of 0.82 by runs of four words and of 0.77 by runs of five."""
+    words = [f"w{i}" for i in range(200)]
+    changed = ["x" + w if i % 40 == 20 else w for i, w in enumerate(words)]
+    texts = [" ".join(words), " ".join(changed), " ".join(words + ["more"])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, table(spark, texts), "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 1]
+
+
 def test_near_duplicates_of_an_empty_table_and_of_rows_without_id(spark, docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
     rows = near_duplicates.near_duplicates(spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (1, "a b c d")], "doc_id long, text string")).collect()
