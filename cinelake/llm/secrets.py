@@ -1,21 +1,26 @@
 """Secrets in texts, also inside nested encodings.
 
 A text is searched as it stands.  Then a worklist unwraps what is encoded in it, in place:
-percent escapes, Unicode escapes, and base64 runs of text or of gzip, zlib or Zstandard data.
+percent escapes, Unicode escapes, and base64 runs of text or of gzip, zlib or Zstandard data,
+also if they are wrapped over several lines.
 Each unwrapped layer is searched again and unwrapped further until nothing changes; layers
 that were seen before are skipped, so cycles end.  Finds in a layer are mapped back to the
-characters of the original text that encode them.
+characters of the original text that encode them.  Compressed data that unpacks to more than
+a layer may hold is read as a series of overlapping layers.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import codecs
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +39,12 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Characters that one layer may grow to; larger ones are counted as unread.
+NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/_-]+={0,2})")
+#: Bytes that compressed data may unpack to in place; more are read in pieces.
 MOST_CHARS = 64_000_000
+PIECE = 8_000_000
+#: Characters that a piece repeats of the one before, at least.
+OVERLAP = 10_000
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -71,41 +80,101 @@ def _unicode(text: str) -> Iterator[Span]:
             yield m.start(), m.end(), plain
 
 
-class TooLarge(Exception):
-    """A compressed layer is larger than a layer may be."""
-
-
-def _inflated(data: bytes) -> bytes:
+def _reader(data: bytes) -> Callable[[int], bytes] | None:
+    """A function that unpacks up to so many further bytes; None if the data is not compressed."""
     if data[:4] == b"\x28\xb5\x2f\xfd":
         import zstandard
 
-        reader = zstandard.ZstdDecompressor().stream_reader(data)
-        out = reader.read(MOST_CHARS + 1)
-    elif data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0:
-        out = zlib.decompressobj(47).decompress(data, MOST_CHARS + 1)
-    else:
-        return data
-    if len(out) > MOST_CHARS:
-        raise TooLarge
-    return out
+        return zstandard.ZstdDecompressor().stream_reader(data).read
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0:
+        engine, rest = zlib.decompressobj(47), data
+
+        def read(size: int) -> bytes:
+            nonlocal rest
+            out = engine.decompress(rest, size)
+            rest = engine.unconsumed_tail
+            return out
 
+        return read
+    return None
 
-def _base64(text: str) -> Iterator[Span]:
+
+def _pieces(data: bytes) -> Iterator[str]:
+    """The text of large compressed data in overlapping pieces.
+
+    Pieces are cut at spaces, so that an encoded run lies whole in one of them, unless it
+    alone is longer than a layer may be.
+    """
+    read, decoder, held = _reader(data), codecs.getincrementaldecoder("utf-8")(), ""
+    while unpacked := read(PIECE):
+        held += decoder.decode(unpacked)
+        cut = held.rfind(" ", 0, max(0, len(held) - OVERLAP))
+        if cut > len(held) // 2 or len(held) >= MOST_CHARS:
+            yield held
+            held = held[cut if cut > len(held) // 2 else len(held) - OVERLAP :]
+    yield held
+
+
+def _broken(error: Exception) -> bool:
+    """Whether the error says that data is not what it looked like."""
+    return isinstance(error, (binascii.Error, UnicodeDecodeError, zlib.error, OSError, ValueError, EOFError)) or type(error).__name__ == "ZstdError"
+
+
+def _decoded(run: str) -> str | bytes | None:
+    """The text in a base64 run, the compressed data if it is too large to unpack at once, or None."""
+    run = "".join(run.split()).rstrip("=")
+    if run[1:].islower() or len(run) % 4 == 1:
+        return None
+    try:
+        data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
+        read = _reader(data)
+        out = read(MOST_CHARS + 1) if read else data
+        if read and len(out) > MOST_CHARS:
+            return data
+        plain = out.decode("utf-8")
+    except Exception as error:
+        if not _broken(error):
+            raise
+        return None
+    return plain if plain and "".join(plain.split()).isprintable() else None
+
+
+def _line_ends(text: str, start: int, end: int) -> tuple[list[int], bool]:
+    """Where the lines of a wrapped run end, and whether its first line has the full width.
+
+    All lines but the first and the last have the same width, and no line is wider.
+    """
+    ends, width, last = [end], end - start, end - start
+    while text[ends[-1] - 1] != "=" and (line := NEXT_LINE.match(text, ends[-1])):
+        size = len(line[1])
+        if len(ends) == 1:
+            width = max(width, size)
+        elif last != width or size > width:
+            break
+        ends.append(line.end())
+        last = size
+    return ends, end - start == width
+
+
+def _base64(text: str, large: list[tuple[int, int, bytes]]) -> Iterator[Span]:
+    """Decoded runs; those too large to unpack at once are added to ``large``."""
+    done = single = 0
     for m in BASE64.finditer(text):
-        run = m[0].rstrip("=")
-        if run[1:].islower() or len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
-            plain = _inflated(data).decode("utf-8")
-        except (binascii.Error, UnicodeDecodeError, zlib.error, OSError, ValueError, EOFError):
-            continue
-        except Exception as error:
-            if type(error).__name__ != "ZstdError":
-                raise
+        start = m.start()
+        if start < done:
             continue
-        if plain and "".join(plain.split()).isprintable():
-            yield m.start(), m.end(), plain
+        ends, full = _line_ends(text, start, m.end()) if start >= single else ([m.end()], True)
+        for end in dict.fromkeys((ends[-1], ends[-2:][0], ends[0])):
+            plain = _decoded(text[start:end])
+            if plain is not None:
+                done = end
+                if isinstance(plain, bytes):
+                    large.append((start, end, plain))
+                else:
+                    yield start, end, plain
+                break
+        else:
+            single = max(single, ends[-1] if full else 0)
 
 
 @dataclass
@@ -150,31 +219,53 @@ class Layer:
         return start, end
 
 
+def _known(text: str) -> str | bytes:
+    """What to remember a layer by: itself, or a digest if it is long."""
+    return text if len(text) < 1_000_000 else hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()
+
+
+def _large_layers(layer: Layer, start: int, end: int, data: bytes) -> Iterator[Layer]:
+    return (Layer(piece, layer, [0], [(start, end, False)]) for piece in _pieces(data))
+
+
 def scan(text: str) -> tuple[list[Span], list[Span], int, int]:
-    """Finds in the text as it stands, finds in unwrapped layers, layers read and layers not read.
+    """Finds in the text as it stands, finds in unwrapped layers, layers read and
+    large compressed runs that are damaged before their end.
 
     A find in a layer counts unless it overlaps an earlier find of its kind.
     """
     base = find_secrets(text)
     found, added, unread = list(base), [], 0
-    seen, work = {text}, [Layer(text)]
+    seen, work = {_known(text)}, [iter([Layer(text)])]
+
+    def search(inner: Layer) -> bool:
+        if _known(inner.text) in seen:
+            return False
+        seen.add(_known(inner.text))
+        for start, kind, end in find_secrets(inner.text):
+            first, last = inner.source(start, end)
+            if not any(k == kind and s < last and first < e for s, k, e in found):
+                found.append((first, kind, last))
+                added.append((first, kind, last))
+        return True
+
     while work:
-        layer = work.pop()
-        for decode in (_percent, _unicode, _base64):
-            try:
-                inner = layer.unwrapped(decode)
-            except TooLarge:
-                unread += 1
-                continue
-            if inner is None or inner.text in seen:
-                continue
-            seen.add(inner.text)
-            work.append(inner)
-            for start, kind, end in find_secrets(inner.text):
-                first, last = inner.source(start, end)
-                if not any(k == kind and s < last and first < e for s, k, e in found):
-                    found.append((first, kind, last))
-                    added.append((first, kind, last))
+        try:
+            layer = next(work[-1], None)
+        except Exception as error:
+            if not _broken(error):
+                raise
+            layer = None
+            unread += 1
+        if layer is None:
+            work.pop()
+            continue
+        large: list[tuple[int, int, bytes]] = []
+        for decode in (_percent, _unicode, partial(_base64, large=large)):
+            inner = layer.unwrapped(decode)
+            if inner and search(inner):
+                work.append(iter([inner]))
+        work += [filter(search, _large_layers(layer, *run)) for run in large]
     return base, added, len(seen) - 1, unread
 
 
@@ -188,7 +279,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``base`` and ``spans`` (finds in the text as it stands, and all finds,
     as kind:start:end in code points), ``n_assign``, ``n_access`` and ``n_hex`` (of the base
-    finds), ``layers`` (unwrapped texts read) and ``unread`` (layers too large to read).  Null
+    finds), ``layers`` (unwrapped texts read) and ``unread`` (large compressed runs damaged before their end).  Null
     and empty texts have no finds.
     """
 

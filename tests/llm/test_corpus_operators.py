@@ -136,6 +136,23 @@ def test_secrets_in_nested_encodings_map_to_the_text(spark):
     assert [r["text"] for r in hidden] == [None, "", 'a [secret]" b']
 
 
+def test_secrets_in_wrapped_and_in_very_large_encodings():
+    """The secrets are made up for the test."""
+    rng = random.Random(4)
+    plain = sentence(rng, 300) + ' token = "abcdefgh1234" ' + sentence(rng, 300)
+    for data in (plain.encode(), gzip.compress(plain.encode())):
+        for newline in ("\n", "\r\n"):
+            wrapped = base64.encodebytes(data).decode().strip().replace("\n", newline)
+            text = f"shown{newline}{wrapped}{newline}end"
+            _, added, _, _ = secrets.scan(text)
+            assert len(added) == 1 and text[added[0][0] : added[0][2]].startswith(wrapped[:40] if data[:1] == b"\x1f" else wrapped[:1])
+    small = base64.b64encode(b"password: abcdefgh1234").decode()
+    large = base64.b64encode(gzip.compress(b"ab " * 22_000_000 + b"AKIA" + b"Z" * 12 + b" ab" * 10)).decode()
+    text = f"{small} {large}"
+    _, added, _, unread = secrets.scan(text)
+    assert sorted(added) == [(0, 0, len(small)), (len(small) + 1, 1, len(text))] and unread == 0
+
+
 def test_archives_round_trip_and_salvage(spark, scratch_dir):
     pages = spark.createDataFrame([(1, "http://x/ y", "<p>a</p>"), (2, None, "<p>a</p>"), (3, "u", None), (4, "u", "é" * 9000)], "page_id long, url string, html string")
     path = os.path.join(scratch_dir, "archives")
