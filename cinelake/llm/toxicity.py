@@ -9,7 +9,7 @@ a bounded sample; every document is then scored over its whole text in Arrow bat
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.words import slices, word_hashes
+from cinelake.operators.common import discard, materialise
 from cinelake.sources.tables import read_table
 
 #: Everything in ASCII but letters, digits and the apostrophe separates words.
@@ -44,33 +45,23 @@ class WordModel:
 
 
 def fit_positive_unlabelled(
-    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, least_texts: int = 5, least_z: float = 4.0, steps: int = 300, rate: float = 0.1, decay: float = 1e-4
+    words: np.ndarray, positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 300, rate: float = 0.1, decay: float = 1e-4
 ) -> WordModel:
-    """Train on the distinct word hashes of toxic and of unlabelled texts.
+    """Train on the places in ``words`` (hashes) of the words of toxic and of unlabelled texts.
 
-    The model knows the words of at least ``least_texts`` texts whose share among the toxic
-    texts differs from that among the unlabelled by ``least_z`` standard errors.  While the
-    negative part of the risk is below zero the step goes against its gradient, which keeps
-    the model from learning the unlabelled texts by heart.
+    While the negative part of the risk is below zero the step goes against its gradient,
+    which keeps the model from learning the unlabelled texts by heart.
     """
     model = WordModel(-30.0, np.zeros(SLOTS), np.zeros(SLOTS, dtype=np.uint32))
     if not positive or not unlabelled:
         return model
     texts = positive + unlabelled
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    words, column, seen = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
+    column = np.concatenate(texts)
     is_positive = np.arange(len(texts)) < len(positive)
-    toxic_share = np.bincount(column, weights=is_positive[row], minlength=len(words)) / len(positive)
-    other_share = np.bincount(column, weights=~is_positive[row], minlength=len(words)) / len(unlabelled)
-    spread = np.sqrt(seen / len(texts) * (1 - seen / (len(texts) + 1)) * (1 / len(positive) + 1 / len(unlabelled)))
-    frequent = np.nonzero((seen >= least_texts) & (np.abs(toxic_share - other_share) >= least_z * spread))[0]
-    place = np.full(len(words), -1)
-    place[frequent] = np.arange(len(frequent))
-    use = place[column] >= 0
-    row, column = row[use], place[column][use]
     share = np.where(is_positive, prior / len(positive), 1 / len(unlabelled))
 
-    params = np.zeros(len(frequent) + 1)
+    params = np.zeros(len(words) + 1)
     params[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, steps + 1):
@@ -83,27 +74,66 @@ def fit_positive_unlabelled(
             slope += np.where(is_positive, chance - 1, 0) * share
         else:
             slope = -slope
-        gradient = np.append(np.bincount(column, weights=slope[row], minlength=len(frequent)), slope.sum())
+        gradient = np.append(np.bincount(column, weights=slope[row], minlength=len(words)), slope.sum())
         gradient[:-1] += decay * params[:-1]
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
         params -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
 
-    known = words[frequent]
     order = np.argsort(np.abs(params[:-1]), kind="stable")
-    slot = (known[order] & np.uint64(SLOTS - 1)).astype(np.int64)
+    slot = (words[order] & np.uint64(SLOTS - 1)).astype(np.int64)
     model.bias = float(params[-1])
     model.weight[slot] = params[:-1][order]
-    model.check[slot] = (known[order] >> np.uint64(32)).astype(np.uint32)
+    model.check[slot] = (words[order] >> np.uint64(32)).astype(np.uint32)
     return model
 
 
+def telling_words(sample: DataFrame, positives: int, others: int, least_texts: int = 5, least_z: float = 4.0, most_words: int = 1 << 14) -> np.ndarray:
+    """Sorted hashes of the words whose share among toxic texts differs from that among unlabelled ones.
+
+    A word counts when at least ``least_texts`` texts hold it and the shares lie ``least_z``
+    standard errors apart; of more than ``most_words`` such words the model learns those with
+    the largest distance.  Texts are counted in Spark, so only the words found are collected.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for low in range(0, len(batch), 500):
+                part = batch.iloc[low : low + 500]
+                sets = [np.frombuffer(w, dtype=np.int64) for w in part["words"]]
+                word, at = np.unique(np.concatenate(sets), return_inverse=True)
+                sizes = [len(s) for s in sets]
+                seen = lambda flag: np.bincount(at, weights=np.repeat(part[flag].to_numpy(dtype=np.float64), sizes), minlength=len(word))
+                yield pd.DataFrame({"word": word, "toxic": seen("positive").astype(np.int64), "other": seen("unlabelled").astype(np.int64)})
+
+    seen = sample.mapInPandas(count, "word bigint, toxic bigint, other bigint").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    texts = F.col("toxic") + F.col("other")
+    total = positives + others
+    spread = F.sqrt(texts / total * (1 - texts / (total + 1)) * (1 / positives + 1 / others))
+    z = F.abs(F.col("toxic") / positives - F.col("other") / others) / spread
+    chosen = seen.filter(texts >= least_texts).select("word", z.alias("z")).filter(F.col("z") >= least_z).orderBy(F.desc("z"), "word").limit(most_words)
+    return np.sort(np.array([r["word"] for r in chosen.collect()], dtype=np.int64).view(np.uint64))
+
+
 def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for part in slices(batch["text"]):
-            hashes, counts = word_hashes(batch["text"].iloc[part], SEPARATORS)
+            rows = batch.iloc[part]
+            hashes, counts = word_hashes(rows["text"], SEPARATORS)
             ends = np.cumsum(counts)
-            yield pd.DataFrame({"words": [np.unique(hashes[e - n : e]).tobytes() for e, n in zip(ends, counts)]})
+            yield rows[["positive", "unlabelled"]].assign(words=[np.unique(hashes[e - n : e]).tobytes() for e, n in zip(ends, counts)])
+
+
+def _known_words(known: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Replace the hashes of each text by the places of those that ``known`` holds."""
+
+    def places(words: bytes) -> bytes:
+        hashes = np.frombuffer(words, dtype=np.uint64)
+        place = np.searchsorted(known, hashes)
+        found = known[np.minimum(place, len(known) - 1)] == hashes
+        return place[found].astype(np.uint16).tobytes()
+
+    return lambda batches: (batch.assign(words=[places(w) for w in batch["words"]]) for batch in batches)
 
 
 def in_fold(id_col: str, folds: int, fold: int) -> F.Column:
@@ -124,15 +154,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, positives: int = 4000, un
     known = labels.filter(~in_fold("doc_id", 3, 1) & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counts = known.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     if not counts["toxic"]:
-        return fit_positive_unlabelled([], [], 0.5)
+        return fit_positive_unlabelled(np.empty(0, np.uint64), [], [], 0.5)
     chosen = known.filter((F.col("toxic") == 1) & _sampled("doc_id", positives, counts["toxic"], seed)).select("doc_id").distinct()
     texts = docs.filter(~in_fold("doc_id", 3, 1)).select("doc_id", F.col("text").cast("string").alias("text"))
-    words = lambda df: [np.frombuffer(r["words"], dtype=np.uint64) for r in df.select("text").mapInPandas(_distinct_words, "words binary").collect()]
-    total = docs.filter(~in_fold("doc_id", 3, 1)).count()
     prior = min(max(counts["toxic"] / counts["n"], 1e-4), 0.9)
-    return fit_positive_unlabelled(
-        words(texts.join(F.broadcast(chosen), "doc_id", "left_semi")), words(texts.filter(_sampled("doc_id", unlabelled, total, seed + 1))), prior
-    )
+    flagged = texts.join(F.broadcast(chosen.withColumn("positive", F.lit(True))), "doc_id", "left")
+    flagged = flagged.select("text", F.coalesce("positive", F.lit(False)).alias("positive"), _sampled("doc_id", unlabelled, texts.count(), seed + 1).alias("unlabelled"))
+    sample = materialise(flagged.filter("positive or unlabelled").mapInPandas(_distinct_words, "positive boolean, unlabelled boolean, words binary"))
+    sizes = sample.agg(F.count_if("positive").alias("positive"), F.count_if("unlabelled").alias("unlabelled")).first()
+    if not sizes["positive"] or not sizes["unlabelled"]:
+        return fit_positive_unlabelled(np.empty(0, np.uint64), [], [], prior)
+    words = telling_words(sample, sizes["positive"], sizes["unlabelled"])
+    if not len(words):
+        return fit_positive_unlabelled(words, [], [], prior)
+    rows = sample.mapInPandas(_known_words(words), sample.schema).collect()
+    discard(sample)
+    of = lambda flag: [np.frombuffer(r["words"], dtype=np.uint16) for r in rows if r[flag]]
+    return fit_positive_unlabelled(words, of("positive"), of("unlabelled"), prior)
 
 
 def score_toxicity(docs: DataFrame, model: WordModel, threshold: float = 0.7) -> DataFrame:
@@ -155,7 +193,11 @@ def score_toxicity(docs: DataFrame, model: WordModel, threshold: float = 0.7) ->
 
 
 def without_toxic(docs: DataFrame, model: WordModel, threshold: float = 0.7) -> DataFrame:
-    """The documents with a score below ``threshold``, with all their columns."""
+    """The documents with a score below ``threshold``, with all their columns.
+
+    Null and empty texts hold no known word and stay unless such texts are toxic as a rule;
+    repeated rows are judged alike and all stay or all go.
+    """
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
