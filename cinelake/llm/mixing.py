@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.llm.expressions import free_name
 from cinelake.llm.words import mix
 from cinelake.operators.common import materialise, with_scalars
 from cinelake.sources.tables import read_table
@@ -54,16 +55,16 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_re
 def word_positions(docs: DataFrame, targets: DataFrame, spread: int = 1024) -> DataFrame:
     """Add ``source_no`` and ``start``, the number of words of the source before the row.
 
-    ``docs`` has ``doc_id``, ``source`` and ``size``.  A source may hold any share of the rows:
-    its rows are dealt into ``spread`` parts by id, summed up within each part, and shifted by
-    the sizes of the parts before.
+    ``docs`` has ``doc_id``, ``source``, ``size`` and ``print``, a hash of the text.  A source may
+    hold any share of the rows: they are dealt into ``spread`` parts by id and text, summed up
+    within each part, and shifted by the sizes of the parts before.
     """
     named = targets.select("source_no", F.col("source").alias("name"), "source_size", "target")
     docs = docs.join(named, docs["source"].eqNullSafe(named["name"])).drop("name")
-    docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(spread)))
+    docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "print"), F.lit(spread)))
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shift = docs.groupBy("source_no", "part").agg(F.sum("size").alias("words")).select("source_no", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("shift"))
-    within = Window.partitionBy("source_no", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy("source_no", "part").orderBy("doc_id", "print").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     docs = docs.withColumn("upto", F.sum("size").over(within)).join(shift, ["source_no", "part"])
     return docs.withColumn("start", F.col("shift") + F.col("upto") - F.col("size")).drop("part", "shift", "upto")
 
@@ -135,14 +136,15 @@ def block_pieces(positions: DataFrame, block_words: int) -> DataFrame:
     A source's blocks have one length, at most ``block_words``, up to rounding.  ``first`` and
     ``last`` count the source's words; ``last`` lies behind the piece.
     """
-    blocks = F.ceil(F.col("source_size") / block_words)
-    edge = lambda number: F.expr(f"({number}) * source_size div blocks")
-    number_of = lambda word: F.expr(f"(({word}) * blocks + blocks - 1) div source_size")
-    rows = positions.filter("size > 0").withColumn("blocks", blocks)
+    # of the blocks, the first ``longer`` hold one word more than the others
+    rows = positions.filter("size > 0").withColumn("blocks", F.expr(f"(source_size - 1) div {block_words} + 1"))
+    rows = rows.withColumns({"length": F.expr("source_size div blocks"), "longer": F.expr("source_size % blocks")})
+    edge = lambda number: F.expr(f"({number}) * length + least({number}, longer)")
+    number_of = lambda word: F.expr(f"if({word} < longer * (length + 1), ({word}) div (length + 1), longer + ({word} - longer * (length + 1)) div length)")
     rows = rows.withColumn("block", F.explode(F.sequence(number_of("start"), number_of("start + size - 1"))))
     rows = rows.withColumn("block_start", edge("block")).withColumn("block_size", edge("block + 1") - F.col("block_start"))
     first, last = F.greatest("start", "block_start"), F.least(F.col("start") + F.col("size"), F.col("block_start") + F.col("block_size"))
-    return rows.withColumn("first", first).withColumn("last", last).drop("blocks")
+    return rows.withColumn("first", first).withColumn("last", last).drop("blocks", "length", "longer")
 
 
 def taken_words() -> F.Column:
@@ -158,7 +160,8 @@ def mixture_shares(docs: DataFrame, block_words: int = 64, weights: tuple[int, .
     and empty texts have no words and take part with size 0; a null source is a source of its
     own; rows that repeat an id are separate stretches of their source.
     """
-    sizes = materialise(docs.select(F.col("doc_id"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")))
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    sizes = materialise(docs.select("doc_id", "source", words.alias("size"), F.xxhash64("text").alias("print")))
     targets = materialise(source_targets(sizes, weights))
     positions = materialise(word_positions(sizes, targets))
     uses = drawn_blocks(docs.sparkSession, targets, block_words).groupBy("source_no", "block", "part").count()
@@ -172,28 +175,29 @@ def mixture_shares(docs: DataFrame, block_words: int = 64, weights: tuple[int, .
 def mixed_documents(docs: DataFrame, block_words: int = 2048, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """The mixed corpus: what is taken of each document, once per pass over its source.
 
-    Returns the columns of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``) with
-    the taken text, from the first to the last word of each stretch, as it stands.
-    Documents without words have nothing to take and are left out.
+    Returns the columns of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars`` and any
+    others) with the taken text, from the first to the last word of each stretch, as it stands.
+    Null and blank texts have nothing to take and are left out.  Rows that repeat an id, or
+    have none, are documents of their own, and a null source is a source of its own.
     """
     columns = docs.columns
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     row = F.struct(*[F.col(f"`{c}`") for c in columns])
-    sized = materialise(docs.select("doc_id", "source", words.alias("size"), F.xxhash64("text").alias("print"), row.alias("row")))
+    key = F.monotonically_increasing_id().alias("key")
+    sized = materialise(docs.select(key, "doc_id", "source", words.alias("size"), F.xxhash64("text").alias("print"), row.alias("row")))
     targets = materialise(source_targets(sized, weights))
-    positions = materialise(word_positions(sized.select("doc_id", "source", "size", "print"), targets))
+    positions = materialise(word_positions(sized.select("key", "doc_id", "source", "size", "print"), targets))
     draws = drawn_blocks(docs.sparkSession, targets, block_words)
     pieces = block_pieces(positions, block_words).join(draws.hint("merge"), ["source_no", "block"]).withColumn("taken", taken_words()).filter("taken > 0")
     stretch = F.struct((F.col("first") - F.col("start")).alias("word"), "taken")
-    key = ["doc_id", "source_no", "start", "print"]
-    stretches = pieces.groupBy(*key, "pass").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
-    stretches = stretches.dropDuplicates(["doc_id", "print", "source_no", "pass", "start"]).select("doc_id", "print", "stretches")
+    stretches = pieces.groupBy("key", "pass").agg(F.sort_array(F.collect_list(stretch)).alias("stretches")).select("key", "stretches")
+    parts_of = free_name("stretches", columns)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         word = re.compile(WORD)
         for batch in batches:
             texts = []
-            for text, parts in zip(batch["text"], batch["__stretches"]):
+            for text, parts in zip(batch["text"], batch[parts_of]):
                 spans = [m.span() for m in word.finditer(text)]
                 if sum(p["taken"] for p in parts) == len(spans):
                     texts.append(text)
@@ -209,7 +213,7 @@ def mixed_documents(docs: DataFrame, block_words: int = 2048, weights: tuple[int
                 texts.append("".join(out))
             yield batch.assign(text=texts, n_chars=[len(t) for t in texts])[columns]
 
-    joined = sized.join(stretches, ["doc_id", "print"]).select("row.*", F.col("stretches").alias("__stretches"))
+    joined = sized.join(stretches, "key").select("row.*", F.col("stretches").alias(parts_of))
     return joined.mapInPandas(cut, docs.schema)
 
 

@@ -118,6 +118,23 @@ def test_mixed_texts_are_stretches_of_the_originals(docs):
         assert r["size"] == "x" and r["n_chars"] == len(r["text"]) and set(r["text"].split()) <= set(texts[r["doc_id"]].split())
 
 
+def test_mixture_counts_what_the_mixed_texts_hold(spark, docs):
+    """Repeated rows, rows without id and a column named as one used inside take part like any others."""
+    odd = docs.union(docs.limit(5)).union(docs.limit(5)).union(docs.limit(9).withColumn("doc_id", F.lit(None).cast("long"))).withColumnRenamed("part", "stretches")
+    counted = mixing.mixture_shares(odd, block_words=16).groupBy("doc_id").agg(F.sum("taken").alias("taken")).filter("taken > 0")
+    held = mixing.mixed_documents(odd, block_words=16).groupBy("doc_id").agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD))).alias("taken"))
+    assert {r["doc_id"]: r["taken"] for r in held.collect()} == {r["doc_id"]: r["taken"] for r in counted.collect()}
+    assert held.filter("doc_id is null").count() == 1
+
+
+def test_blocks_of_a_very_large_source(spark):
+    size = 10**13 + 7
+    rows = spark.createDataFrame([(0, 0, 100, size), (0, 5 * 10**12 - 50, 100, size), (0, size - 100, 100, size)], "source_no int, start long, size long, source_size long")
+    found = mixing.block_pieces(rows, 64).toPandas()
+    assert (found["last"] - found["first"]).groupby(found["start"]).sum().tolist() == [100, 100, 100]
+    assert found["block_size"].between(63, 64).all() and found["block_start"].max() + 64 >= size
+
+
 def test_permutation_is_complete():
     for n in (1, 2, 3, 64, 1000):
         assert sorted(mixing.permuted(np.arange(n), n, 9)) == list(range(n))
