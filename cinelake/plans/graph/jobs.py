@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.order import DEFAULT_SEED
-from cinelake.operators import betweenness, graph, louvain as louvain_op, spectral
+from cinelake.operators import betweenness, centrality, graph, louvain as louvain_op, spectral
 from cinelake.plans.common import cut_lineage, load, output_dir, write_parquet
 
 PACKAGE = __name__.rsplit(".", 1)[0]
@@ -55,6 +55,11 @@ def build_actor_graph(spark: SparkSession, root: str, out_dir: str | None = None
     return graph.graph_summary(written)
 
 
+def central_films(spark: SparkSession, root: str) -> DataFrame:
+    """Every film of the graph with its weighted PageRank: a link from a central film counts more."""
+    return centrality.pagerank(materialised_edges(spark, root)).select(F.col("node").alias("movie"), "score")
+
+
 def largest_component(spark: SparkSession, root: str) -> DataFrame:
     return graph.largest_component(materialised_edges(spark, root))
 

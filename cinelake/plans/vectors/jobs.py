@@ -17,6 +17,7 @@ from cinelake.functions.text import fill_blank
 from cinelake.functions.titles import title_key_plain
 from cinelake.operators import cleaning, embeddings as emb, rollups
 from cinelake.operators.common import materialise
+from cinelake.operators.neighbors import nearest_neighbors
 from cinelake.operators.profiling import histogram
 from cinelake.operators.splits import seeded_rank
 from cinelake.plans.catalog.jobs import clean_ratings
@@ -76,6 +77,11 @@ def critic_content_recommend(spark: SparkSession, root: str) -> DataFrame:
     return emb.top_k_cosine(weighted_profile(spark, root), non_null_vectors(spark, root), _seen(spark, root), WEIGHTED_TOP)
 
 
+def more_like_this(spark: SparkSession, root: str) -> DataFrame:
+    """The ten films whose synopsis vectors are closest to each film's own."""
+    return nearest_neighbors(vectors(spark, root))
+
+
 def top_critic(spark: SparkSession, root: str) -> DataFrame:
     """The critic with most cleaned reviews, ties by smallest name."""
     counts = clean_reviews(spark, root).groupBy("critic_name").agg(F.count(F.lit(1)).alias("n"))
