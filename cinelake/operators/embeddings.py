@@ -68,7 +68,12 @@ def _block_count(rows: int, per_block: int) -> int:
     return max(1, math.ceil(rows / per_block))
 
 
-def top_k_cosine(
+def top_k_cosine(profiles: DataFrame, items: DataFrame, seen: DataFrame | None, k: int, **names) -> DataFrame:
+    """``top_k_products`` by cosine.  Profiles or items of zero length have none and take no part."""
+    return top_k_products(profiles, items, seen, k, cosine=True, **names)
+
+
+def top_k_products(
     profiles: DataFrame,
     items: DataFrame,
     seen: DataFrame | None,
@@ -79,17 +84,16 @@ def top_k_cosine(
     vector: str = "embedding",
     profiles_per_block: int = 1024,
     items_per_block: int = 4096,
+    cosine: bool = False,
 ) -> DataFrame:
-    """``(key, rank, item, score)``: per profile the k items of highest cosine, ties by item.
+    """``(key, rank, item, score)``: per profile the k items of highest inner product, ties by item.
 
-    Items in ``seen`` (``key``, ``item`` pairs) are excluded.  Profiles or items of zero
-    length have no cosine and take no part.  Work is profiles x items multiply-adds, done
+    Items in ``seen`` (``key``, ``item`` pairs) are excluded.  Work is profiles x items multiply-adds, done
     block by block in NumPy; only k rows per profile and block leave a task.
     """
-    p = profiles.select(F.col(key).alias("key"), F.col(profile_col).alias("vec")).where(norm(F.col("vec")) > 0)
-    it = items.select(F.col(item).alias("item"), F.col(vector).alias("vec")).where(
-        F.col("vec").isNotNull() & (norm(F.col("vec")) > 0)
-    )
+    usable = norm(F.col("vec")) > 0 if cosine else F.col("vec").isNotNull()
+    p = profiles.select(F.col(key).alias("key"), F.col(profile_col).alias("vec")).where(usable)
+    it = items.select(F.col(item).alias("item"), F.col(vector).alias("vec")).where(usable)
     p = materialise(p)
     it = materialise(it)
     bp = _block_count(p.count(), profiles_per_block)
@@ -111,7 +115,9 @@ def top_k_cosine(
             return pd.DataFrame({"key": pd.Series(dtype=object), "item": pd.Series(dtype=object), "score": pd.Series(dtype=float)})
         pm = np.vstack(lpdf["vec"].to_numpy())
         im = np.vstack(rpdf["vec"].to_numpy())
-        scores = (pm @ im.T) / np.outer(np.linalg.norm(pm, axis=1), np.linalg.norm(im, axis=1))
+        scores = pm @ im.T
+        if cosine:
+            scores /= np.outer(np.linalg.norm(pm, axis=1), np.linalg.norm(im, axis=1))
         names = rpdf["item"].to_numpy(dtype=object)
         pos = {name: j for j, name in enumerate(names)}
         keys, picked, vals = [], [], []

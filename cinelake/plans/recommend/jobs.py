@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.order import DEFAULT_SEED
-from cinelake.operators import cleaning, rules, similarity, splits
+from cinelake.operators import cleaning, factors, rules, similarity, splits
 from cinelake.operators.common import materialise, with_scalars
 from cinelake.operators.profiling import histogram as histogram_op
 from cinelake.plans.catalog.jobs import clean_ratings
@@ -232,3 +232,16 @@ def user_top_rated(spark: SparkSession, root: str) -> DataFrame:
 def histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram of item-pair similarities."""
     return histogram_op(item_similarity(spark, root), "similarity", bins)
+
+
+# ---- latent factors ----------------------------------------------------------------------
+
+def latent_factor_recommend(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Learn user and film factors on the training split, write ten films per user and report the error."""
+    out = output_dir(spark, "latent_factors", out_dir)
+    split = materialise(split_per_user(spark, root))
+    train, test = split.where(F.col("part") == "train"), split.where(F.col("part") == "test")
+    model = factors.fit_rating_model(train)
+    if model:
+        factors.recommend(model, split, TOP_N).write.mode("overwrite").parquet(f"{out}/recommendations")
+    return write_parquet(factors.holdout_error(train, test, model), f"{out}/error")
