@@ -68,6 +68,7 @@ SCHEMAS = {
     "movie_details": MOVIE_DETAILS,
     "detail_retries": DETAIL_RETRIES,
     "movie_pages": MOVIE_PAGES,
+    "new_pages": MOVIE_PAGES,
     "credits": CREDITS,
     "movie_vectors": MOVIE_VECTORS,
 }
