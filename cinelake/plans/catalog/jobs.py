@@ -8,6 +8,8 @@ passes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from cinelake.functions.titles import title_key_catalog as catalog_key_expr
 from cinelake.functions.titles import title_key_plain as plain_key_expr
 from cinelake.functions.titles import title_year as title_year_expr
 from cinelake.operators import catalog as cat
-from cinelake.operators import cleaning, rollups
+from cinelake.operators import cleaning, rejects, rollups
 from cinelake.operators.profiling import profile_table
 from cinelake.plans.common import load, output_dir, write_parquet
 from cinelake.sources.files import write_csv
@@ -131,9 +133,12 @@ def details_with_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- merged catalog -------------------------------------------------------------------
 
-def merged_catalog(spark: SparkSession, root: str, with_lists: bool = True) -> DataFrame:
-    """The full merged catalog (lazy): one row per details row times matching roll-ups."""
-    details = cleaning.clean_details(load(spark, root, "movie_details"))
+def merged_catalog(spark: SparkSession, root: str, with_lists: bool = True, details: DataFrame | None = None) -> DataFrame:
+    """The full merged catalog (lazy): one row per details row times matching roll-ups.
+
+    ``details`` stands in for the stored details table.
+    """
+    details = cleaning.clean_details(load(spark, root, "movie_details") if details is None else details)
     reviews = rollups.reviews_per_movie(cleaning.clean_reviews(load(spark, root, "reviews")), with_lists=with_lists)
     ratings = rollups.ratings_per_movie(clean_ratings(spark, root), with_lists=with_lists)
     cast = rollups.cast_per_movie(cleaning.clean_credits(load(spark, root, "credits")), with_lists=with_lists)
@@ -196,6 +201,19 @@ def primary_genre_counts(spark: SparkSession, root: str, top_n: int = 10) -> Dat
     return cat.genre_tag_counts(merged_catalog(spark, root, with_lists=False), top_n, primary_only=True)
 
 
+# ---- rejected rows ----------------------------------------------------------------------
+
+def rejected_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows that cleaning drops, a table for each source, and count them by reason."""
+    out = output_dir(spark, "rejected_rows", out_dir)
+    counts = []
+    for source in PROFILED_SOURCES:
+        rows = load(spark, root, source)
+        rejects.rejected_rows(rows, source).write.mode("overwrite").parquet(f"{out}/{source}")
+        counts.append(rejects.reject_counts(rows, source))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # ---- profiles -------------------------------------------------------------------------
 
 PROFILED_SOURCES = ("ratings", "reviews", "movie_details", "credits")

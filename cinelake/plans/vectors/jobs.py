@@ -9,14 +9,16 @@ first 19 vector values, so their results can be checked exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.order import DEFAULT_SEED, seeded_hash
 from cinelake.functions.text import fill_blank
 from cinelake.functions.titles import title_key_plain
 from cinelake.operators import cleaning, embeddings as emb, rollups
+from cinelake.operators.classify import predict_labels, split_labelled
 from cinelake.operators.common import materialise
+from cinelake.operators.encoding import Encoder, encode_texts
 from cinelake.operators.neighbors import nearest_neighbors
 from cinelake.operators.profiling import histogram
 from cinelake.operators.splits import seeded_rank
@@ -177,6 +179,25 @@ def genre_points(spark: SparkSession, root: str) -> DataFrame:
     return tags.where(F.col("genre").isNotNull() & ~F.col("genre").isin(*UNKNOWN_GENRES)).distinct()
 
 
+def first_genre(tags: Column) -> Column:
+    """The first of the pipe-separated tags, or null where it names no genre."""
+    first = F.get(F.split(tags, "[|]"), 0)
+    return F.when(~first.isin("", "(no genres listed)"), first)
+
+
+def fill_missing_genres(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Learn genres from synopsis vectors, predict one for every film and store known or else predicted genres."""
+    titles = cleaning.clean_details(load(spark, root, "movie_details")).groupBy("movie_link").agg(F.min("title").alias("title"))
+    genres = rollups.ratings_per_movie(clean_ratings(spark, root), with_lists=False).select("title_normalized", first_genre(F.col("lm_genre")).alias("genre"))
+    films = non_null_vectors(spark, root).join(titles, "movie_link").withColumn("title_normalized", title_key_plain(F.col("title")))
+    films = materialise(films.join(genres, "title_normalized", "left").select("movie_link", "embedding", "genre"))
+    predicted = predict_labels(materialise(split_labelled(films, "movie_link", "genre")), "genre", "embedding", "predicted_genre")
+    out = output_dir(spark, "film_genres", out_dir)
+    predicted = write_parquet(predicted.select("movie_link", "part", "genre", "predicted_genre"), f"{out}/predictions")
+    predicted.select("movie_link", F.coalesce("genre", "predicted_genre").alias("genre")).write.mode("overwrite").parquet(f"{out}/genres")
+    return predicted
+
+
 def _tag_counts(spark: SparkSession, root: str) -> DataFrame:
     return genre_points(spark, root).groupBy("cluster", "genre").agg(F.count(F.lit(1)).alias("count"))
 
@@ -206,15 +227,35 @@ def mean_pool_tokens(spark: SparkSession, root: str) -> DataFrame:
     return emb.mean_pool_tokens(texts, "movie_link", "text")
 
 
-def embed_catalog(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Encode every cleaned film's synopsis and store the vector with the film's metadata."""
-    details = cleaning.clean_details(load(spark, root, "movie_details")).dropDuplicates(["movie_link"])
-    texts = details.select("movie_link", "title", "release_year", fill_blank(F.col("description")).alias("description"))
-    vecs = emb.mean_pool_tokens(texts, "movie_link", "description")
-    out = texts.join(vecs, "movie_link", "left").select("movie_link", "title", "release_year", "description", "embedding")
+def embed_catalog(spark: SparkSession, root: str, out_dir: str | None = None, encoder: Encoder | None = None) -> DataFrame:
+    """Encode each film's synopsis and store the vector with the film's metadata.
+
+    A film with several details rows takes the first of them by title, year and synopsis.
+    ``encoder`` turns a list of texts into vectors; without one, hashed token vectors are averaged.
+    """
+    details = cleaning.clean_details(load(spark, root, "movie_details"))
+    film = F.min(F.struct("title", "release_year", fill_blank(F.col("description")).alias("description"))).alias("film")
+    texts = details.groupBy("movie_link").agg(film).select("movie_link", "film.*")
+    if encoder:
+        encoded = encode_texts(texts, encoder)
+    else:
+        encoded = texts.join(emb.mean_pool_tokens(texts, "movie_link", "description"), "movie_link", "left")
+    out = encoded.select("movie_link", "title", "release_year", "description", "embedding")
     return write_parquet(out, f"{output_dir(spark, 'catalog_vectors', out_dir)}/vectors")
 
 
+def letter_counts(texts: list[str]) -> list[list[float]]:
+    """A plain encoder: how often each letter a to z occurs, whatever its case, and the text's length."""
+    return [[*(float(text.count(a) + text.count(a.upper())) for a in "abcdefghijklmnopqrstuvwxyz"), float(len(text))] for text in texts]
+
+
+def encode_synopses(spark: SparkSession, root: str, out_dir: str | None = None, encoder: Encoder = letter_counts) -> DataFrame:
+    """Encode the synopsis of every cleaned details row with ``encoder`` and store rows and vectors together."""
+    details = cleaning.clean_details(load(spark, root, "movie_details")).select("movie_link", "title", "description", "release_year")
+    encoded = encode_texts(cleaning.fill_blank_text(details), encoder)
+    return write_parquet(encoded, f"{output_dir(spark, 'synopsis_vectors', out_dir)}/vectors")
+
+
 def parquet_vectors(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Films with their vectors written as Parquet and read back."""
     return write_parquet(vectors(spark, root), f"{output_dir(spark, 'vectors_copy', out_dir)}/movie_vectors")
