@@ -17,6 +17,7 @@ from cinelake.functions.titles import title_display as display_expr
 from cinelake.functions.titles import title_key_catalog as catalog_key_expr
 from cinelake.functions.titles import title_key_plain as plain_key_expr
 from cinelake.functions.titles import title_year as title_year_expr
+from cinelake.operators import audience
 from cinelake.operators import catalog as cat
 from cinelake.operators import cleaning, rejects, rollups
 from cinelake.operators.profiling import profile_table
@@ -201,6 +202,20 @@ def primary_genre_counts(spark: SparkSession, root: str, top_n: int = 10) -> Dat
     return cat.genre_tag_counts(merged_catalog(spark, root, with_lists=False), top_n, primary_only=True)
 
 
+# ---- critics and audiences --------------------------------------------------------------
+
+def critics_vs_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre how far critics and audiences agree on films."""
+    return audience.critics_vs_audience(merged_catalog(spark, root, with_lists=False))
+
+
+def genre_score_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre how the critics' scores develop from year to year."""
+    titles = cleaning.clean_details(load(spark, root, "movie_details")).select("movie_link", plain_key_expr(F.col("title")).alias("title_normalized")).distinct()
+    genres = rollups.ratings_per_movie(clean_ratings(spark, root), with_lists=False).select("title_normalized", F.explode(audience.genre_tags(F.col("lm_genre"))).alias("genre"))
+    return audience.genre_score_trends(cleaning.clean_reviews(load(spark, root, "reviews")), titles.join(genres, "title_normalized").select("movie_link", "genre"))
+
+
 # ---- rejected rows ----------------------------------------------------------------------
 
 def rejected_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
