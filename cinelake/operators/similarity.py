@@ -99,7 +99,7 @@ def predict_ratings(history: DataFrame, targets: DataFrame, similarity: DataFram
     return pred
 
 
-def _best_unrated(history: pd.DataFrame, near: pd.DataFrame, top_k: int, n: int, chunk: int = 4_000_000) -> Iterator[pd.DataFrame]:
+def _best_unrated(history: pd.DataFrame, near: pd.DataFrame, top_k: int, n: int, decimals: int | None = None, chunk: int = 4_000_000) -> Iterator[pd.DataFrame]:
     """Each user's ``n`` best unrated targets among those in ``near``, for users whose whole ratings are in ``history``.
 
     Users are taken in runs with about ``chunk`` (rated film, neighbour) pairs, so memory stays level.
@@ -136,6 +136,8 @@ def _best_unrated(history: pd.DataFrame, near: pd.DataFrame, top_k: int, n: int,
         predicted = np.add.reduceat(weight * given, opens) / np.add.reduceat(weight, opens)
         unrated = ~np.isin(key[opens], user[rows] * films + rated[rows])
         key, predicted = key[opens][unrated], predicted[unrated]
+        if decimals is not None:
+            predicted = np.round(predicted, decimals)
         best = np.lexsort((key, -predicted, key // films))
         who = key[best] // films
         opens = np.flatnonzero(np.diff(who, prepend=-1))
@@ -144,9 +146,9 @@ def _best_unrated(history: pd.DataFrame, near: pd.DataFrame, top_k: int, n: int,
 
 
 def cf_recommend(
-    history: DataFrame, similarity: DataFrame, top_k: int = 20, n: int = 10, users_per_block: int = 1024, items_per_block: int = 512
+    history: DataFrame, similarity: DataFrame, top_k: int = 20, n: int = 10, users_per_block: int = 1024, items_per_block: int = 512, decimals: int | None = None
 ) -> DataFrame:
-    """Top n unrated items per user by predicted rating (ties by item).
+    """Top n unrated items per user by predicted rating (ties by item), rounded to ``decimals`` if given.
 
     Blocks of users meet blocks of target items.  A task finds the ``top_k`` nearest rated
     items of each user and target in NumPy and passes on n rows per user, so the (user, rated
@@ -165,7 +167,7 @@ def cf_recommend(
     right = links.withColumn("items", F.pmod("target", F.lit(item_blocks).cast("bigint"))).withColumn("users", every(user_blocks))
 
     def cell(mine: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
-        found = [] if mine.empty or near.empty else list(_best_unrated(mine, near, top_k, n))
+        found = [] if mine.empty or near.empty else list(_best_unrated(mine, near, top_k, n, decimals))
         return pd.concat(found) if found else pd.DataFrame({"user_id": np.empty(0, np.int64), "target": np.empty(0, np.int64), "predicted": np.empty(0)})
 
     cells = left.groupBy("users", "items").cogroup(right.groupBy("users", "items"))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions.order import DEFAULT_SEED
-from cinelake.operators import cleaning, factors, rules, similarity, splits
+from cinelake.functions.order import DEFAULT_SEED, seeded_hash
+from cinelake.operators import cleaning, comparison, factors, rules, similarity, splits
 from cinelake.operators.common import materialise, with_scalars
 from cinelake.operators.profiling import histogram as histogram_op
 from cinelake.plans.catalog.jobs import clean_ratings
@@ -245,3 +245,47 @@ def latent_factor_recommend(spark: SparkSession, root: str, out_dir: str | None
     if model:
         factors.recommend(model, split, TOP_N).write.mode("overwrite").parquet(f"{out}/recommendations")
     return write_parquet(factors.holdout_error(train, test, model), f"{out}/error")
+
+
+# ---- one user, and all recommenders ------------------------------------------------------
+
+def recommend_for_user(spark: SparkSession, root: str, user_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Predict a user's unrated films from the first part of their ratings, and compare with the rest.
+
+    The user (the smallest id by default) takes no part in the similarities.  Writes all
+    predictions, the ten highest, and the errors on the held-out films; a user without ratings
+    gives no rows.
+    """
+    out = output_dir(spark, "user_recommendations", out_dir)
+    ratings = materialise(deduped(spark, root))
+    if user_id is None:
+        user_id = ratings.agg(F.min("user_id")).first()[0]
+    chosen = F.col("user_id").eqNullSafe(F.lit(user_id).cast("bigint"))
+    own = splits.seeded_rank(ratings.where(chosen), ["user_id"], seeded_hash(DEFAULT_SEED, "user_id", "item"), ["item"])
+    own = materialise(own.withColumn("known", F.col("pos") <= F.greatest(F.lit(1), F.floor(F.col("n") * F.lit(TRAIN_RATIO)))))
+    history, held_out = own.where("known").select("user_id", "item", "rating"), own.where("not known")
+    links = materialise(similarity.item_similarity(ratings.where(~chosen), MIN_COMMON_USERS))
+    near = similarity.directed(links).where(F.col("similarity") > 0).join(history.select("user_id", F.col("item").alias("neighbor")), "neighbor")
+    targets = near.select("user_id", "item").distinct().join(history, ["user_id", "item"], "left_anti")
+    predicted = similarity.predict_ratings(history, targets, links, TOP_K_SIMILAR)
+    actual = held_out.select("user_id", "item", F.col("rating").alias("actual"))
+    predicted = write_parquet(predicted.join(actual, ["user_id", "item"], "left"), f"{out}/predictions")
+    predicted.orderBy(F.desc("predicted"), "item").limit(TOP_N).write.mode("overwrite").parquet(f"{out}/top")
+    similarity.cf_user_metrics(predicted.where("actual is not null"), TOP_N, 4.0).write.mode("overwrite").json(f"{out}/errors")
+    return predicted.select("item", F.col("predicted").alias("predicted_rating"), F.col("actual").alias("actual_rating"))
+
+
+def recommender_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Association rules, item similarity and plain popularity, each with ten films for every test user."""
+    split = materialise(split_per_user(spark, root))
+    train, test = split.where("part = 'train'").drop("part"), split.where("part = 'test'").drop("part")
+    users = materialise(test.select("user_id").distinct())
+    liked = materialise(train.where(F.col("rating") >= LIKED_RATING).select("user_id", "item"))
+    fired = rules.rule_recommend(liked.join(users, "user_id", "left_semi"), materialise(_rules_from(liked)))
+    links = materialise(similarity.item_similarity(train, MIN_COMMON_USERS))
+    recommended = {
+        "popularity": comparison.popular_items(train, users, TOP_N),
+        "rules": comparison.best_unrated(fired.select("user_id", "item", F.col("avg_score").alias("score")), train, TOP_N),
+        "similar_items": similarity.cf_recommend(train.join(users, "user_id", "left_semi"), links, TOP_K_SIMILAR, TOP_N, decimals=9).select("user_id", "item"),
+    }
+    return comparison.compare_recommenders({name: materialise(rows) for name, rows in recommended.items()}, test)
