@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.toxicity import in_fold
 from cinelake.llm.words import utf8
+from cinelake.operators.common import materialise
 from cinelake.sources.tables import read_table
 
 WIDTHS = (2, 3, 4)
@@ -67,17 +68,17 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train_network(texts: list[bytes], labels: list[str], filters: int = 16, epochs: int = 6, batch: int = 64, rate: float = 0.01, seed: int = 3) -> ByteNetwork:
-    """Fit the network on up to four windows of each labelled text."""
+def spread_windows(text: bytes, most: int = 4) -> np.ndarray:
+    """Up to ``most`` windows, evenly spread over the whole text."""
+    own = windows(text)
+    return own[np.linspace(0, len(own) - 1, min(most, len(own))).astype(int)]
+
+
+def train_network(x: np.ndarray, labels: list[str], filters: int = 16, epochs: int = 6, batch: int = 64, rate: float = 0.01, seed: int = 3) -> ByteNetwork:
+    """Fit the network on windows and their languages."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    rows, target = [], []
-    for text, label in zip(texts, labels):
-        own = windows(text)
-        own = own[np.linspace(0, len(own) - 1, min(4, len(own))).astype(int)]
-        rows.append(own)
-        target += [languages.index(label)] * len(own)
-    x, y = np.concatenate(rows), np.array(target)
+    y = np.array([languages.index(label) for label in labels])
     n = filters * len(WIDTHS)
     net = ByteNetwork(
         languages,
@@ -116,11 +117,22 @@ def train_network(texts: list[bytes], labels: list[str], filters: int = 16, epoc
 
 
 def sample_labelled(docs: DataFrame, per_language: int, seed: int) -> list:
-    """About ``per_language`` texts of each language value, chosen by a hash of the id."""
+    """Windows of about ``per_language`` texts of each language value, chosen by a hash of the id.
+
+    The texts are counted first, so that only few texts have to leave their place.  Windows come
+    from the whole of a text and are cut where it lies.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = [[w.tobytes() for w in spread_windows(utf8(text))] for text in batch["text"]]
+            yield pd.DataFrame({"lang": np.repeat(batch["lang"].to_numpy(), [len(w) for w in own]), "window": [w for ws in own for w in ws]})
+
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = known.groupBy("lang").count()
+    counts = materialise(known.groupBy("lang").count())
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
-    return known.join(counts, "lang").filter(draw * F.col("count") < per_language).select("lang", F.substring("text", 1, 16 * WINDOW).alias("text")).collect()
+    chosen = known.select("doc_id", "lang", "text").join(counts, "lang").filter(draw * F.col("count") < per_language)
+    return chosen.select("lang", "text").mapInPandas(cut, "lang string, window binary").collect()
 
 
 def predict_language(docs: DataFrame, net: ByteNetwork | None, rows: int = 512) -> DataFrame:
@@ -172,7 +184,9 @@ def predict_language(docs: DataFrame, net: ByteNetwork | None, rows: int = 512)
 def train_language(docs: DataFrame, per_language: int = 800, seed: int = 3) -> ByteNetwork | None:
     """Fit a network on a bounded sample of labelled documents; None if there are none."""
     sample = sample_labelled(docs, per_language, seed)
-    return train_network([utf8(r["text"]) for r in sample], [r["lang"] for r in sample]) if sample else None
+    if not sample:
+        return None
+    return train_network(np.frombuffer(b"".join(r["window"] for r in sample), np.uint8).reshape(-1, WINDOW), [r["lang"] for r in sample])
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

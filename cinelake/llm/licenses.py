@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.license_notices import NOTICES
+from cinelake.llm.license_notices import NOTICES, TELLING
 from cinelake.sources.tables import read_table
 
 HINT = re.compile(r"licen[cs]e|copyright|redistribut|permission|public domain|creative commons", re.IGNORECASE)
@@ -87,7 +87,7 @@ class NoticeFinder:
                 if alone - size < self.least_reduction * min(alone, len(" ".join(notice))):
                     continue
                 missing, added, first, last = wording(notice, words)
-                if len(missing) + len(added) <= self.most_changed * len(notice):
+                if len(missing) + len(added) <= self.most_changed * len(notice) and TELLING.isdisjoint(missing + added):
                     fitting.append((len(missing) + len(added) - len(notice), name, spans[first][0], spans[last - 1][1], alone, size, " ".join(missing), " ".join(added)))
             if fitting:
                 found = min(fitting)[1:]
@@ -103,7 +103,8 @@ def scan_licenses(
     Returns ``doc_id``, ``license``, ``start`` and ``end`` (code points), ``block_bytes`` and
     ``given_notice_bytes`` (compressed sizes without and with the notice), and the words that are
     ``missing`` from or ``added`` to the notice's wording.  The ``confirm`` notices that shrink a
-    block most are compared; at most the share ``most_changed`` of a notice's words may differ.
+    block most are compared; at most the share ``most_changed`` of a notice's words may differ, and
+    none that tells one licence from another.
     Null and empty texts have no notices.
     """
     schema = "doc_id bigint, license string, start bigint, end bigint, block_bytes bigint, given_notice_bytes bigint, missing string, added string"

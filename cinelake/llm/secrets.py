@@ -6,7 +6,8 @@ also if they are wrapped over several lines.
 Each unwrapped layer is searched again and unwrapped further until nothing changes; layers
 that were seen before are skipped, so cycles end.  Finds in a layer are mapped back to the
 characters of the original text that encode them.  Compressed data that unpacks to more than
-a layer may hold is read as a series of overlapping layers.
+a layer may hold is read as a series of overlapping layers.  Data that is not clean text, of
+whatever size, counts as far as it holds something to find or to unwrap.
 """
 
 from __future__ import annotations
@@ -105,7 +106,7 @@ def _pieces(data: bytes) -> Iterator[str]:
     Pieces are cut at spaces, so that an encoded run lies whole in one of them, unless it
     alone is longer than a layer may be.
     """
-    read, decoder, held = _reader(data), codecs.getincrementaldecoder("utf-8")(), ""
+    read, decoder, held = _reader(data), codecs.getincrementaldecoder("utf-8")("replace"), ""
     while unpacked := read(PIECE):
         held += decoder.decode(unpacked)
         cut = held.rfind(" ", 0, max(0, len(held) - OVERLAP))
@@ -117,11 +118,23 @@ def _pieces(data: bytes) -> Iterator[str]:
 
 def _broken(error: Exception) -> bool:
     """Whether the error says that data is not what it looked like."""
-    return isinstance(error, (binascii.Error, UnicodeDecodeError, zlib.error, OSError, ValueError, EOFError)) or type(error).__name__ == "ZstdError"
+    return isinstance(error, (binascii.Error, zlib.error, OSError, ValueError, EOFError)) or type(error).__name__ == "ZstdError"
+
+
+def _clean(text: str) -> bool:
+    return "\ufffd" not in text and "".join(text.split()).isprintable()
+
+
+def _telling(text: str) -> bool:
+    """Whether a text with other bytes in it holds a secret or a further encoding."""
+    return bool(find_secrets(text) or BASE64.search(text) or PERCENT.search(text) or UNICODE.search(text))
 
 
 def _decoded(run: str) -> str | bytes | None:
-    """The text in a base64 run, the compressed data if it is too large to unpack at once, or None."""
+    """The text in a base64 run, the compressed data if it is too large to unpack at once, or None.
+
+    Bytes that are not UTF-8 are replaced.
+    """
     run = "".join(run.split()).rstrip("=")
     if run[1:].islower() or len(run) % 4 == 1:
         return None
@@ -131,12 +144,11 @@ def _decoded(run: str) -> str | bytes | None:
         out = read(MOST_CHARS + 1) if read else data
         if read and len(out) > MOST_CHARS:
             return data
-        plain = out.decode("utf-8")
+        return out.decode("utf-8", "replace") or None
     except Exception as error:
         if not _broken(error):
             raise
         return None
-    return plain if plain and "".join(plain.split()).isprintable() else None
 
 
 def _line_ends(text: str, start: int, end: int) -> tuple[list[int], bool]:
@@ -164,15 +176,16 @@ def _base64(text: str, large: list[tuple[int, int, bytes]]) -> Iterator[Span]:
         if start < done:
             continue
         ends, full = _line_ends(text, start, m.end()) if start >= single else ([m.end()], True)
-        for end in dict.fromkeys((ends[-1], ends[-2:][0], ends[0])):
-            plain = _decoded(text[start:end])
-            if plain is not None:
-                done = end
-                if isinstance(plain, bytes):
-                    large.append((start, end, plain))
-                else:
-                    yield start, end, plain
-                break
+        options = {end: _decoded(text[start:end]) for end in (ends[-1], ends[-2:][0], ends[0])}
+        options = {end: plain for end, plain in options.items() if plain is not None}
+        whole = (end for end, plain in options.items() if isinstance(plain, bytes) or _clean(plain))
+        end = next(whole, None) or next((end for end, plain in options.items() if _telling(plain)), None)
+        if end:
+            done, plain = end, options[end]
+            if isinstance(plain, bytes):
+                large.append((start, end, plain))
+            else:
+                yield start, end, plain
         else:
             single = max(single, ends[-1] if full else 0)
 
@@ -298,7 +311,11 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """The documents with every find replaced by ``mark`` and ``n_chars`` brought up to date."""
+    """The documents with every find replaced by ``mark`` and ``n_chars`` brought up to date.
+
+    Null texts stay null, with a null ``n_chars``; repeated rows are changed alike, and all other
+    columns stay as they are.
+    """
 
     def redacted(text: object) -> object:
         if not isinstance(text, str):

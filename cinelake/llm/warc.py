@@ -135,39 +135,71 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int]:
     return row, end + 4
 
 
-def _member(data: memoryview, at: int) -> tuple[bytes, int]:
-    unpack, out, place = zlib.decompressobj(31), [], at
+def _member(data: memoryview, at: int) -> tuple[bytes, int, str | None]:
+    """What a gzip member holds, the place behind it, and what is wrong with it.
+
+    A damaged or cut member gives what could be unpacked before the fault.
+    """
+    unpack, out, place, step = zlib.decompressobj(31), [], at, 32_768
     while not unpack.eof:
-        piece = data[place : place + 32_768]
+        piece = data[place : place + step]
         if not len(piece):
-            raise ValueError("gzip member is cut off")
+            return b"".join(out), place, "gzip member is cut off"
+        before = unpack.copy()
         try:
             out.append(unpack.decompress(piece))
-        except zlib.error as error:
-            raise ValueError("gzip member is damaged") from error
+        except zlib.error:
+            if step == 1:
+                return b"".join(out), place, "gzip member is damaged"
+            unpack, step = before, 1
+            continue
         place += len(piece)
-    return b"".join(out), place - len(unpack.unused_data)
+    return b"".join(out), place - len(unpack.unused_data), None
+
+
+def _inner_records(text: bytes) -> Iterator[dict]:
+    """Valid records of an unpacked member, and a row for each gap between them."""
+    at, gap, reason = 0, None, ""
+    while at < len(text):
+        try:
+            row, end = parse_record(text, at)
+        except ValueError as error:
+            gap, reason = (at, str(error)) if gap is None else (gap, reason)
+            following = text.find(VERSION, at + 1)
+            at = following if following >= 0 else len(text)
+            continue
+        if gap is not None:
+            yield {"gap": f"{at - gap} bytes inside a gzip member: {reason}"}
+            gap = None
+        yield row
+        at = end
+    if gap is not None:
+        yield {"gap": f"{len(text) - gap} bytes inside a gzip member: {reason}"}
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """All valid records of an archive, plain or compressed, and a row for each gap between them."""
+    """All valid records of an archive, plain or compressed, and a row for each gap between them.
+
+    ``at`` and ``bytes`` tell where a record, its gzip member or a gap lies in the file.  Records
+    from the sound part of a damaged member have 0 bytes, as the gap behind them counts it.
+    """
     view, at, gap, reason = memoryview(data), 0, None, ""
     while at < len(data):
-        found = []
-        try:
-            if data.startswith(GZIP, at):
-                text, end = _member(view, at)
-                inner = 0
-                while inner < len(text):
-                    row, inner = parse_record(text, inner)
-                    found.append(row)
-            else:
+        found, problem = [], None
+        if data.startswith(GZIP, at):
+            text, end, problem = _member(view, at)
+            found = list(_inner_records(text))
+            if problem is None and not any("record_id" in row for row in found):
+                problem = found[0]["gap"] if found else "gzip member is empty"
+            if problem:
+                yield from ({"at": at, "bytes": 0, **row} for row in found if "record_id" in row)
+        else:
+            try:
                 row, end = parse_record(data, at)
                 found.append(row)
-            problem = None
-        except ValueError as error:
-            problem = str(error)
-        if problem and not found:
+            except ValueError as error:
+                problem = str(error)
+        if problem:
             gap, reason = (at, problem) if gap is None else (gap, reason)
             following = START.search(data, at + 1)
             at = following.start() if following else len(data)
@@ -176,8 +208,6 @@ def salvage(data: bytes) -> Iterator[dict]:
             yield {"at": gap, "bytes": at - gap, "gap": reason}
             gap = None
         yield from ({"at": at, "bytes": end - at, **row} for row in found)
-        if problem:
-            yield {"at": at, "bytes": end - at, "gap": f"inside a gzip member: {problem}"}
         at = end
     if gap is not None:
         yield {"at": gap, "bytes": len(data) - gap, "gap": reason}

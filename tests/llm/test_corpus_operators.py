@@ -185,6 +185,36 @@ def test_archives_round_trip_and_salvage(spark, scratch_dir):
     assert sum(r["bytes"] for r in found) == len(record(1) + damaged + record(3)) + 4
 
 
+def test_salvage_inside_gzip_members():
+    """Archives made up for the test: four records in one member, one of them damaged, and a member cut off or broken."""
+    record = lambda i, size=40: warc.warc_record(f"urn:page:{i}", "u", b"%d" % i * size, warc.sha1_base32(b"%d" % i * size), None, "1970-01-01T00:00:00Z")
+    second = bytearray(record(2))
+    second[-8] ^= 1
+    ids = lambda data: [r.get("record_id") for r in warc.salvage(data)]
+    assert ids(gzip.compress(record(1) + bytes(second) + record(3) + record(4))) == ["urn:page:1", None, "urn:page:3", "urn:page:4"]
+    assert ids(gzip.compress(bytes(second) + record(3))) == [None, "urn:page:3"]
+    noise = random.Random(1).randbytes(90_000)
+    long = gzip.compress(record(1) + record(2) + warc.warc_record("urn:page:3", "u", noise, warc.sha1_base32(noise), None, "1970-01-01T00:00:00Z"))
+    cut, broken = long[:50_000], bytearray(long)
+    broken[60_000:60_400] = b"\xff" * 400
+    for data in (cut, bytes(broken)):
+        found = list(warc.salvage(data + gzip.compress(record(5))))
+        assert [r.get("record_id") for r in found] == ["urn:page:1", "urn:page:2", None, "urn:page:5"]
+        assert sum(r["bytes"] for r in found) == len(data + gzip.compress(record(5)))
+
+
+def test_secrets_in_data_that_is_not_clean_text():
+    """The secrets are made up for the test."""
+    plain = b"\x00\x01 password: abcdefgh1234 \xff\xfe " + b"data " * 40
+    for data in (plain, gzip.compress(plain), base64.b64encode(plain)):
+        run = base64.b64encode(data).decode()
+        _, added, _, _ = secrets.scan(f"see {run} end")
+        assert [(s, e) for s, _, e in added] == [(4, 4 + len(run))]
+    wrapped = base64.encodebytes(plain).decode().strip()
+    assert secrets.scan(f"see\n{wrapped}\nend")[1] == [(4, 0, 4 + len(wrapped))]
+    assert secrets.scan("see Donaudampfschifffahrtsgesellschaft/AbCdEfGhIjKlMnOp end")[1] == []
+
+
 def test_measures_match_brute_force(docs):
     for r in quality.text_measures(docs.select("doc_id", "text")).join(docs.select("doc_id", "text"), "doc_id").collect():
         words = WORD.findall(r["text"] or "")
@@ -231,6 +261,18 @@ def test_license_notices_with_changed_wording(spark):
     ]
 
 
+def test_related_licenses_are_told_apart(spark):
+    general = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published "
+               "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    texts = {
+        "Licensed under the MIT License.": "MIT", "Distributed under the BSD 3-Clause License.": "BSD-3-Clause", "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        general.format(""): "GPL-3.0-or-later", general.format("Affero "): "AGPL-3.0-or-later", general.format("Lesser "): "LGPL-3.0-or-later",
+        general.format("").replace("program", "tool"): "GPL-3.0-or-later", general.format("").replace("version 3", "version 4"): None,
+    }
+    found = {r["doc_id"]: r["license"] for r in licenses.scan_licenses(table(spark, list(texts))).collect()}
+    assert [found.get(i) for i in range(len(texts))] == list(texts.values())
+
+
 def test_packing_places_every_token_once(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -268,6 +310,7 @@ def test_toxicity_and_language_on_held_out_texts(spark):
     scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))).toPandas().set_index("doc_id")
     truth = pd.Series({r[0]: r[3] or 0 for r in rows})
     assert (scored["predicted"] == truth[scored.index]).mean() > 0.99
+    assert [w.tobytes()[:1] for w in language.spread_windows(b'a' * 256 + b'b' * 5120 + b'c' * 256, 2)] == [b'a', b'c']
     net = language.train_language(docs.filter("doc_id % 3 != 0"), per_language=200)
     spoken = language.predict_language(docs, net).toPandas().set_index("doc_id")["lang_pred"]
     assert np.mean([spoken[r[0]] == r[2] for r in rows[:1200]]) > 0.98 and spoken[2000] == spoken[2001] == "und"
