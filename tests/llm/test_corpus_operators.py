@@ -253,6 +253,39 @@ def test_similar_documents_match_brute_force(spark, docs):
     assert {(r["a"], r["b"]) for r in spot_signatures.similar_documents(docs).collect()} == expected
 
 
+def test_document_classes_match_brute_force(spark, docs):
+    """Families of texts with changed words, in other case and punctuation, beside the common texts."""
+    rng = random.Random(12)
+    texts = [t for t in pairs_of(docs).values()]
+    for _ in range(12):
+        words = [w for _ in range(60) for w in (rng.choice(spot_signatures.MARKERS + ["no"]), rng.choice(VOCABULARY) + rng.choice("abc"), rng.choice(VOCABULARY))]
+        for change in range(6):
+            own = list(words)
+            for _ in range(change * 3):
+                own[rng.randrange(len(own))] = "changed"
+            texts.append(" ".join(own) if change % 2 else " ".join(own).upper().replace(" ", " - "))
+        texts.append(texts[-1])
+    texts += ["the the the old mill", "The old, of mill!", "the mill", "le 12 ٣x"]
+
+    def signed(text):
+        words = [w.lower() for w in re.findall(r"[^\W_]+", text or "")]
+        found = set()
+        for i, word in enumerate(words):
+            after = [w for w in words[i + 1 : i + 60] if w not in spot_signatures.MARKERS][:2]
+            if word in spot_signatures.MARKERS and len(after) == 2:
+                found.add((word, *after))
+        return found
+
+    sets = [signed(t) for t in texts]
+    linked = [[j for j, b in enumerate(sets) if j != i and a & b and len(a & b) >= 0.8 * len(a | b)] for i, a in enumerate(sets)]
+    group = list(range(len(texts)))
+    for _ in texts:
+        group = [min([group[i], *(group[j] for j in linked[i])]) for i in range(len(texts))]
+    found = {r["doc_id"]: (r["class"], r["links"]) for r in spot_signatures.document_classes(table(spark, texts)).collect()}
+    assert found == {i: (group[i], len(linked[i])) for i in range(len(texts))}
+    assert sum(map(len, linked)) > 50
+
+
 def test_license_notices_with_changed_wording(spark):
     texts = ["x\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.\ny", "The licence of a driver was lost.", None, ""]
     found = licenses.scan_licenses(table(spark, texts)).collect()
