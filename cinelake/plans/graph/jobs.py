@@ -76,19 +76,16 @@ def edge_betweenness(spark: SparkSession, root: str) -> DataFrame:
     return betweenness.edge_betweenness(graph.sample_edges(cut_lineage(_sample(spark, root))))
 
 
-def girvan_newman_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Girvan-Newman on the sample, then every other node labelled by extension."""
-    full = materialised_edges(spark, root)
+def _split_sample(full: DataFrame) -> DataFrame:
+    """Girvan-Newman on a sample of the largest component, then every other node labelled by extension."""
     sample = cut_lineage(graph.induced_sample(graph.largest_component(full), SAMPLE_NODES, DEFAULT_SEED))
-    sample_graph = graph.sample_edges(sample)
-    labels, _ = betweenness.girvan_newman(
-        sample_graph, graph.sample_nodes(sample), num_communities=NUM_COMMUNITIES
-    )
+    labels, _ = betweenness.girvan_newman(graph.sample_edges(sample), graph.sample_nodes(sample), num_communities=NUM_COMMUNITIES)
     return graph.extend_labels(full, labels)
 
 
 def girvan_newman(spark: SparkSession, root: str) -> DataFrame:
-    return girvan_newman_labels(spark, root)
+    """Communities of the whole graph, grown from about ten that edge removal finds in a sample."""
+    return _split_sample(materialised_edges(spark, root))
 
 
 def extend_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +148,7 @@ def null_modularity(spark: SparkSession, root: str) -> DataFrame:
 def _methods(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     e = materialised_edges(spark, root)
     return e, {
-        "components": cut_lineage(graph.component_partition(e)),
+        "girvan_newman": cut_lineage(_split_sample(e)),
         "louvain": cut_lineage(louvain_op.louvain(e, seed=DEFAULT_SEED)),
         "fast_spectral": cut_lineage(spectral.fast_spectral(e, NUM_COMMUNITIES, seed=DEFAULT_SEED)),
     }

@@ -136,14 +136,28 @@ def test_spectral_recovers_planted_cliques(spark, method):
     assert len({labels[f"g{g}_00"] for g in range(3)}) == 3
 
 
-def test_girvan_newman_cuts_the_bridge(spark):
+@pytest.mark.parametrize("dense_limit", [3000, 0])
+def test_girvan_newman_cuts_the_bridge(spark, dense_limit):
     pairs = cliques([5, 5], [("g0_00", "g1_00")])
-    labels, facts = betweenness.girvan_newman(edge_frame(spark, pairs), num_communities=2)
+    labels, facts = betweenness.girvan_newman(edge_frame(spark, pairs), num_communities=2, dense_limit=dense_limit)
     got = {r["node"]: r["community"] for r in labels.collect()}
     assert facts["communities"] == 2
     assert len({got[f"g0_{j:02d}"] for j in range(5)}) == 1 and got["g0_00"] != got["g1_00"]
 
 
+def test_girvan_newman_ends_without_edges_and_keeps_lone_nodes(spark):
+    nodes = spark.createDataFrame([("z",)], "node string")
+    labels, facts = betweenness.girvan_newman(edge_frame(spark, [("a", "b", 1), ("b", "c", 1)]), nodes, num_communities=9)
+    assert facts == {"rounds": 2, "communities": 4}
+    assert {r["node"]: r["community"] for r in labels.collect()} == {n: n for n in "abcz"}
+
+
+def test_method_comparison_scores_three_methods(spark):
+    found = {r["method"]: r for r in jobs.method_comparison(spark, data_root("sf0.001")).collect()}
+    assert found.keys() == {"girvan_newman", "louvain", "fast_spectral"}
+    assert found["louvain"]["modularity"] >= found["girvan_newman"]["modularity"] - 0.02
+
+
 def test_extend_labels_votes_by_weight_and_opens_new_labels(spark):
     e = edge_frame(spark, [("a", "b", 5), ("a", "c", 1), ("b", "d", 1), ("c", "d", 1), ("p", "q", 1)])
     partial = spark.createDataFrame([("b", "L1"), ("c", "L2")], "node string, community string")
