@@ -19,7 +19,7 @@ from cinelake.functions.titles import title_key_plain as plain_key_expr
 from cinelake.functions.titles import title_year as title_year_expr
 from cinelake.operators import audience
 from cinelake.operators import catalog as cat
-from cinelake.operators import cleaning, rejects, rollups
+from cinelake.operators import cleaning, rejects, rollups, sentiment, title_match
 from cinelake.operators.profiling import profile_table
 from cinelake.plans.common import load, output_dir, write_parquet
 from cinelake.sources.files import write_csv
@@ -216,6 +216,26 @@ def genre_score_trends(spark: SparkSession, root: str) -> DataFrame:
     return audience.genre_score_trends(cleaning.clean_reviews(load(spark, root, "reviews")), titles.join(genres, "title_normalized").select("movie_link", "genre"))
 
 
+def review_sentiment(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Learn from the texts of reviews whether they praise a film, score every review and report the hits on held-out ones."""
+    out = output_dir(spark, "review_sentiment", out_dir)
+    reviews = load(spark, root, "reviews").select("line_no", "review_type", "review_content")
+    scored = sentiment.score_reviews(sentiment.review_parts(reviews)).drop("review_content")
+    scored = write_parquet(scored, f"{out}/reviews")
+    sentiment.sentiment_report(scored).write.mode("overwrite").json(f"{out}/report")
+    return scored.select("line_no", "part", "sentiment", "predicted_type")
+
+
+# ---- unmatched titles -------------------------------------------------------------------
+
+def match_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Film pages for catalog titles whose key equals that of no page."""
+    pages = cleaning.clean_details(load(spark, root, "movie_details")).select("movie_link", "title", F.col("release_year").cast("bigint").alias("release_year"))
+    titles = clean_ratings(spark, root).select("movie_name", "movie_name_normalized", "release_year").distinct()
+    known = pages.select(plain_key_expr(F.col("title")).alias("movie_name_normalized"))
+    return title_match.match_titles(titles.join(known, "movie_name_normalized", "left_anti"), pages)
+
+
 # ---- rejected rows ----------------------------------------------------------------------
 
 def rejected_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

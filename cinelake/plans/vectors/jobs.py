@@ -22,7 +22,8 @@ from cinelake.operators.encoding import Encoder, encode_texts
 from cinelake.operators.neighbors import nearest_neighbors
 from cinelake.operators.profiling import histogram
 from cinelake.operators.splits import seeded_rank
-from cinelake.plans.catalog.jobs import clean_ratings
+from cinelake.operators.scores import predict_scores, score_error
+from cinelake.plans.catalog.jobs import clean_ratings, merged_catalog
 from cinelake.plans.common import load, output_dir, write_parquet
 
 PACKAGE = __name__.rsplit(".", 1)[0]
@@ -198,6 +199,24 @@ def fill_missing_genres(spark: SparkSession, root: str, out_dir: str | None = No
     return predicted
 
 
+#: What credits and reviews say about a film.
+SCORE_FEATURES = ["af_rating", "af_votes", "af_year", "af_actor_count", "rt_avg_review_score", "rt_review_count", "rt_top_critic_count"]
+
+
+def predict_audience_score(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Learn how audiences rate films from credits, reviews and synopses, score all films and report the error."""
+    out = output_dir(spark, "audience_scores", out_dir)
+    merged = materialise(merged_catalog(spark, root, with_lists=False).where("has_details or has_credits"))
+    figures = merged.groupBy("title_normalized").agg(F.max("lm_avg_rating").alias("audience_score"), *[F.avg(c).alias(c) for c in SCORE_FEATURES])
+    synopses = merged.select("title_normalized", "movie_link").distinct().join(non_null_vectors(spark, root), "movie_link")
+    films = figures.join(emb.vector_mean(synopses, ["title_normalized"], "embedding", "synopsis").drop("n"), "title_normalized", "left")
+    films = materialise(split_labelled(materialise(films), "title_normalized", "audience_score"))
+    scored = predict_scores(films, "audience_score", SCORE_FEATURES, "synopsis", "predicted_score")
+    scored = write_parquet(scored.select("title_normalized", "part", "audience_score", "predicted_score"), f"{out}/films")
+    score_error(scored, "audience_score", "predicted_score").write.mode("overwrite").json(f"{out}/error")
+    return scored
+
+
 def _tag_counts(spark: SparkSession, root: str) -> DataFrame:
     return genre_points(spark, root).groupBy("cluster", "genre").agg(F.count(F.lit(1)).alias("count"))
 

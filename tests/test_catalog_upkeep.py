@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from support import data_root
 
-from cinelake.operators import classify, rejects
+from cinelake.operators import classify, rejects, scores
 from cinelake.operators.changes import changed_keys
 from cinelake.operators.encoding import encode_texts
 from cinelake.plans.catalog import jobs as catalog
@@ -102,3 +102,21 @@ def test_genres_are_learned_from_the_training_part(spark):
     assert (test["genre"] == test["predicted"]).mean() > 0.95 and found["predicted"].notna().all()
     none = classify.predict_labels(films.where("part = 'unknown'"), "genre", "embedding", "predicted")
     assert none.where("predicted is not null").count() == 0 < none.count()
+
+
+def test_audience_scores_come_from_other_sources(spark):
+    """Films made up for the test whose score follows the critics where there are any, else the votes."""
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(900):
+        quality, vector = rng.normal(), rng.normal(size=4).tolist()
+        score = None if i % 9 == 0 else 3 + quality + 0.1 * rng.normal()
+        rows.append((f"f{i}", score, quality if i % 3 else None, 10 * quality, vector if i % 5 else None))
+    films = spark.createDataFrame(rows, "title string, score double, critics double, votes double, synopsis array<double>")
+    films = classify.split_labelled(films, "title", "score")
+    found = scores.predict_scores(films, "score", ["critics", "votes"], "synopsis", "predicted")
+    assert found.where("predicted is null").count() == 0 and found.count() == 900
+    error = scores.score_error(found, "score", "predicted").first()
+    assert error["test_films"] == 160 and error["rmse"] < 0.4 * error["mean_rmse"]
+    none = scores.predict_scores(films.where("part = 'unknown'"), "score", ["critics", "votes"], "synopsis", "predicted")
+    assert none.where("predicted is not null").count() == 0 < none.count()
