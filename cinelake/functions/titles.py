@@ -80,7 +80,7 @@ def title_key_plain(title: Column) -> Column:
 
 
 def title_display(title: Column) -> Column:
-    """Display title: ``Boot, Das (1981)`` -> ``Das Boot``; case is kept."""
+    """Display title: ``Boot, Das (1981)`` -> ``Das Boot``, ``Harbor, L' (1987)`` -> ``l' Harbor``; case is kept."""
     rest = strip_space(_drop_alternates(strip_space(_drop_year(title))))
     alternation = "|".join(DISPLAY_ARTICLES)
     pattern = rf"(?iU),\s*({alternation})\s*\z"
@@ -88,7 +88,5 @@ def title_display(title: Column) -> Column:
     main = strip_space(F.regexp_replace(rest, pattern, ""))
     lowered = F.lower(article)
     capitalised = F.concat(F.upper(F.substring(article, 1, 1)), F.lower(F.substring(article, 2, 1 << 20)))
-    moved = F.when(lowered == F.lit("l'"), F.concat(F.lit("l'"), main)).otherwise(
-        F.concat(capitalised, F.lit(" "), main)
-    )
+    moved = F.concat(F.when(lowered == F.lit("l'"), lowered).otherwise(capitalised), F.lit(" "), main)
     return strip_space(F.when(article == F.lit(""), rest).otherwise(moved))

@@ -20,7 +20,7 @@ WITH base AS (
 SELECT movie_name,
        regexp_replace(
          CASE WHEN article = '' THEN rest
-              WHEN lower(article) = 'l''' THEN 'l''' || main
+              WHEN lower(article) = 'l''' THEN 'l'' ' || main
               ELSE upper(substr(article, 1, 1)) || lower(substr(article, 2)) || ' ' || main END,
          '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') AS display_title
 FROM art

@@ -3,6 +3,9 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from cinelake.functions.titles import title_display
 from cinelake.operators import sentiment, title_match
 
 
@@ -68,3 +71,9 @@ def test_sentiment_learns_telling_words(spark):
     assert scored.loc[2002, "predicted_type"] == "Fresh" and scored.groupby("review_content")["sentiment"].nunique().max() == 1
     unlabelled = sentiment.score_reviews(parts.where("part = 'unknown'"))
     assert unlabelled.where("sentiment is not null or predicted_type is not null").count() == 0
+
+
+def test_display_titles_keep_one_space_after_the_article(spark):
+    titles = {"Harbor, L' (1987)": "l' Harbor", "Boot, Das (1981)": "Das Boot", "Postman, The (Postino) (1994)": "Postman, The (Postino)", "Ballad, el": "El Ballad"}
+    rows = spark.createDataFrame([(t,) for t in titles], "t string").select("t", title_display(F.col("t"))).collect()
+    assert {r[0]: r[1] for r in rows} == titles
