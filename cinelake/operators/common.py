@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from cinelake.session import ensure_checkpoint_dir
 
+#: ``maxIter`` of an MLlib fit that its own tolerance ends.
+UNTIL_SETTLED = 2**31 - 1
+
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.order import DEFAULT_SEED, seeded_hash
 from cinelake.functions.vectors import cosine, distance, norm, scale
-from cinelake.operators.common import materialise, with_scalars
+from cinelake.operators.common import UNTIL_SETTLED, materialise, with_scalars
+from cinelake.operators.ranks import average_rank
 from cinelake.operators.splits import seeded_rank
 
 
@@ -148,34 +149,6 @@ def top_k_products(
 
 # ---- ranks and correlation ----------------------------------------------------------------
 
-def average_rank(df: DataFrame, group: list[str], value: str, out: str, buckets: int = 256) -> DataFrame:
-    """1-based rank of ``value`` within its group, tied values sharing their mean rank.
-
-    Values are counted per (group, value) first; the per-group window then runs over
-    distinct values cut into order-preserving buckets of the value's rank among values of
-    the whole table (bucket offsets come from per-bucket counts), so a group with many
-    rows is spread over many tasks.
-    """
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c"))
-    lo_hi = counts.agg(F.min(value).alias("__lo"), F.max(value).alias("__hi"))
-    keyed = with_scalars(counts, lo_hi).withColumn(
-        "__b",
-        F.when(F.col("__hi") > F.col("__lo"),
-               F.least(F.lit(buckets - 1), F.floor((F.col(value) - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * buckets)))
-        .otherwise(F.lit(0)).cast("int"),
-    ).drop("__lo", "__hi")
-    per_bucket = keyed.groupBy(*group, "__b").agg(F.sum("__c").alias("__bc"))
-    offsets = per_bucket.select(
-        *group, "__b", (F.sum("__bc").over(Window.partitionBy(*group).orderBy("__b")) - F.col("__bc")).alias("__off")
-    )
-    w = Window.partitionBy(*group, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("__c").over(w), F.lit(0))
-    ranked = keyed.join(offsets, [*group, "__b"]).select(
-        *group, value, (F.col("__off") + before + (F.col("__c") + 1) / 2.0).alias(out)
-    )
-    return df.join(ranked, [*group, value], "left")
-
-
 def spearman_per_group(df: DataFrame, group: list[str], x: str, y: str) -> DataFrame:
     """Spearman correlation of x and y per group; null when either side is constant."""
     rx = average_rank(df.select(*group, x, y), group, x, "__rx")
@@ -196,10 +169,10 @@ def stand_in_cluster(vector: Column, width: int = 19) -> Column:
 
 
 def kmeans_labels(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED, key: str = "movie_link",
-                  vector: str = "embedding", max_iter: int = 50) -> tuple[DataFrame, float]:
-    """Euclidean k-means labels ``(key, cluster)`` and the fit's cost."""
+                  vector: str = "embedding") -> tuple[DataFrame, float]:
+    """Euclidean k-means labels ``(key, cluster)`` and the cost of the fit, which ends when the centres stand still."""
     feats = vectors.where(F.col(vector).isNotNull()).select(key, array_to_vector(F.col(vector)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(feats)
+    model = KMeans(k=k, seed=seed, maxIter=UNTIL_SETTLED, featuresCol="features").fit(feats)
     labels = model.transform(feats).select(key, F.col("prediction").cast("bigint").alias("cluster"))
     return labels, model.summary.trainingCost
 

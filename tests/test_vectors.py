@@ -64,7 +64,7 @@ def test_blocked_top_k_matches_brute_force(spark):
 
 def test_average_rank_shares_ties(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", 5.0), ("b", 3.0)], "g string, v double")
-    got = sorted((r["g"], r["v"], r["r"]) for r in emb.average_rank(df, ["g"], "v", "r", buckets=2).collect())
+    got = sorted((r["g"], r["v"], r["r"]) for r in emb.average_rank(df, ["g"], "v", "r").collect())
     assert got == [("a", 1.0, 1.0), ("a", 2.0, 2.5), ("a", 2.0, 2.5), ("a", 5.0, 4.0), ("b", 3.0, 1.0)]
 
 
