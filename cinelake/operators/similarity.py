@@ -146,11 +146,13 @@ def _best_unrated(history: pd.DataFrame, near: pd.DataFrame, top_k: int, n: int,
 
 
 def cf_recommend(
-    history: DataFrame, similarity: DataFrame, top_k: int = 20, n: int = 10, users_per_block: int = 1024, items_per_block: int = 512, decimals: int | None = None
+    history: DataFrame, similarity: DataFrame, top_k: int = 20, n: int = 10, ratings_per_block: int = 1_000_000, items_per_block: int = 512, decimals: int | None = None
 ) -> DataFrame:
     """Top n unrated items per user by predicted rating (ties by item), rounded to ``decimals`` if given.
 
-    Blocks of users meet blocks of target items.  A task finds the ``top_k`` nearest rated
+    Blocks of users, each with about ``ratings_per_block`` ratings, meet blocks of target items.
+    Links are copied once for each block of users, and there are more such blocks than that only
+    where item blocks alone would leave cores idle.  A task finds the ``top_k`` nearest rated
     items of each user and target in NumPy and passes on n rows per user, so the (user, rated
     item, neighbour) combinations are never shuffled.
     """
@@ -160,8 +162,9 @@ def cf_recommend(
     links = links.join(index("item"), "item").join(index("neighbor"), "neighbor")
     links = links.select(F.col("item_idx").alias("target"), F.col("neighbor_idx").alias("other"), "similarity")
     rated = materialise(history.join(index("item"), "item").select("user_id", F.col("item_idx").alias("other"), "rating"))
-    user_blocks = max(1, -(-rated.select("user_id").distinct().count() // users_per_block))
     item_blocks = max(1, -(-items.count() // items_per_block))
+    cores = rated.sparkSession.sparkContext.defaultParallelism
+    user_blocks = max(1, -(-rated.count() // ratings_per_block), -(-8 * cores // item_blocks))
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
     left = rated.withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(user_blocks).cast("bigint"))).withColumn("items", every(item_blocks))
     right = links.withColumn("items", F.pmod("target", F.lit(item_blocks).cast("bigint"))).withColumn("users", every(user_blocks))
