@@ -3,7 +3,8 @@
 from itertools import combinations
 from random import Random
 
-from cinelake.operators import similarity
+from cinelake.operators import graph, similarity
+from cinelake.operators.components import component_roots, spanning_edges
 from cinelake.operators.pairs import paired_items
 
 
@@ -29,3 +30,18 @@ def test_similar_films_are_found_without_a_shuffle_of_pairs(spark):
     pairs = similarity.item_similarity(ratings, 2)
     assert [(r.item_a, r.item_b, r.common_users, round(r.similarity, 9)) for r in pairs.collect()] == [("a", "b", 2, 1.0)]
     assert not [line for line in _exchanges(pairs) if "item_a" in line or "item_b" in line]
+
+
+def test_film_links_are_found_without_a_shuffle_of_pairs(spark):
+    edges = graph.cooccurrence_graph(spark.createDataFrame([("x", "a"), ("x", "a"), ("x", "b")], "actor string, film string"))
+    assert {tuple(r) for r in edges.collect()} == {("a", "b", 2), ("a", "a", 1)}
+    assert not [line for line in _exchanges(edges) if "dst" in line or "item_b" in line]
+
+
+def test_few_edges_of_a_dense_graph_connect_the_same_nodes(spark):
+    rows = [(f"{part}{a}", f"{part}{b}") for part in "xy" for a in range(30) for b in range(a + 1, 30)]
+    edges = spark.createDataFrame(rows, "src string, dst string").coalesce(2)
+    for most_nodes in (1000, 5):
+        kept = spanning_edges(edges, most_nodes)
+        assert {(r.node, r.root) for r in component_roots(kept).collect()} == {(f"{part}{a}", f"{part}0") for part in "xy" for a in range(30)}
+    assert spanning_edges(edges).count() <= 2 * 58
