@@ -4,8 +4,9 @@ Both halves of the vector space have a codebook of their own, and a cell is a pa
 codewords.  No vector of a cell can have a higher inner product with an anchor than the sum of
 two half scores: anchor half times codeword, plus the length of the anchor half times the
 largest distance of a member from the codeword.  A heap over the two sorted lists of half
-scores yields the cells by falling sum, and the search ends as soon as the sum shows that no
-cell left can change the result.  So the results are exact whatever the codebooks.
+scores yields the cells by falling sum.  Anchors that lie near each other share that order and
+are scored together, and each leaves out the cells whose own sum shows that they cannot change
+its result.  So the results are exact whatever the codebooks.
 """
 
 from __future__ import annotations
@@ -75,6 +76,7 @@ class MultiIndex:
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
         filled, starts = np.unique(cell[order], return_index=True)
         self.cells = {int(c): (int(low), int(high)) for c, low, high in zip(filled, starts, [*starts[1:], len(order)])}
+        self.code = cell[order]
 
     def cells_by_bound(self, anchor: np.ndarray) -> Iterator[tuple[float, tuple[int, int]]]:
         """Filled cells by falling upper bound of the scores in them."""
@@ -97,41 +99,75 @@ class MultiIndex:
                     seen.add((a, b))
                     heapq.heappush(heap, (-scores[0][a] - scores[1][b], a, b))
 
-    def scored(self, anchor: np.ndarray, batch: int = 512) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-        """Rows and scores of a few cells at a time, with the bound of the scores of all cells to come."""
-        rows: list[np.ndarray] = []
-        size = 0
-        for bound, (low, high) in self.cells_by_bound(anchor):
-            if size >= batch:
-                found = np.concatenate(rows)
-                yield bound, found, self.vectors[found] @ anchor
-                rows, size = [], 0
-            rows.append(np.arange(low, high))
-            size += high - low
-        found = np.concatenate(rows)
-        yield -np.inf, found, self.vectors[found] @ anchor
-
-    def best_in_windows(self, anchor: np.ndarray, wanted, windows: list[tuple[float, float]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each window of scores the ``k`` best rows that ``wanted(rows)`` accepts, ties to smaller ids.
-
-        A window is certified once its k-th score lies above the bound of all cells to come, or
-        the bound below the window.
+    def bounds(self, anchors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Upper bound of each anchor's scores in each cell."""
+        parts = anchors[:, : self.half].astype(np.float64), anchors[:, self.half :].astype(np.float64)
+        first, second = (part @ book.T + np.linalg.norm(part, axis=1)[:, None] * np.where(radius < 0, 0, radius) for part, book, radius in zip(parts, self.books, self.radius))
+        bound = first[:, cells // len(self.books[1])] + second[:, cells % len(self.books[1])]
+        return bound + 1e-6 + 1e-9 * np.abs(bound)
+
+    def best_in_windows(
+        self, anchors: np.ndarray, own: np.ndarray, values: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, group: int = 256
+    ) -> tuple[np.ndarray, ...]:
+        """The ``k`` best rows in every window of scores of every anchor, ties to smaller ids.
+
+        ``low`` and ``high`` have a row for each anchor and a column for each window.  Rows whose
+        entry in ``values`` equals the anchor's in ``own`` are left out.  Returns places of
+        anchors, windows and rows, and scores.  Anchors of the same cell are searched together, so
+        that their scores are matrix products.
         """
-        rows, scores = np.empty(0, np.int64), np.empty(0, np.int64)
-        lowest = min(low for low, _ in windows)
-        best: list[tuple[np.ndarray, np.ndarray]] = []
-        for bound, more, products in self.scored(anchor):
-            use = wanted(more) & (products >= lowest)
-            rows, scores = np.concatenate([rows, more[use]]), np.concatenate([scores, products[use]])
-            best, open_windows = [], False
-            for low, high in windows:
-                inside = np.nonzero((scores >= low) & (scores <= high))[0]
-                first = inside[np.lexsort((self.ids[rows[inside]], -scores[inside]))[:k]]
-                best.append((rows[first], scores[first]))
-                open_windows |= bound >= low and not (len(first) == k and scores[first[-1]] > bound)
-            if not open_windows:
-                break
-        return best
+        longest = max(1.0, np.linalg.norm(anchors.astype(np.float64), axis=1).max()) * max(1.0, np.linalg.norm(self.vectors.astype(np.float64), axis=1).max())
+        # sums of whole numbers are exact in floats below 2 ** 24 and 2 ** 53
+        kind = np.float32 if longest < 2**23 else np.float64 if longest < 2**52 else np.int64
+        vectors, wanted = self.vectors.astype(kind), anchors.astype(kind)
+        halves = anchors[:, : self.half].astype(np.float64), anchors[:, self.half :].astype(np.float64)
+        near = np.lexsort([_nearest(points, book) for points, book in zip(halves, self.books)])
+        found = []
+        for start in range(0, len(near), group):
+            some = near[start : start + group]
+            places, *rest = self._search(anchors[some], wanted[some], vectors, own[some], values, low[some], high[some], k)
+            found.append((some[places], *rest))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _search(self, anchors, wanted, vectors, own, values, low, high, k: int, most: int = 4096) -> tuple[np.ndarray, ...]:
+        """One group of anchors against the cells by falling bound of their mean.
+
+        An anchor meets a batch of rows only while the bound of the cells to come reaches a window's
+        k-th score, or its lower end if it has fewer rows.
+        """
+        ranges = [cell for _, cell in self.cells_by_bound(anchors.mean(axis=0))]
+        bound = self.bounds(anchors, np.array([self.code[at] for at, _ in ranges]))
+        windows = low.shape[1]
+        least, highest = low.copy(), high.max(axis=1)
+        rows = np.concatenate([np.arange(at, end) for at, end in ranges])
+        cell = np.repeat(np.arange(len(ranges)), [end - at for at, end in ranges])
+        best = tuple(np.empty(0, np.int64) for _ in range(3))
+        start, size = 0, 128
+        while start < len(rows):
+            batch, cells = rows[start : start + size], cell[start : start + size]
+            start, size = start + size, min(2 * size, most)
+            lowest = least.min(axis=1)
+            active = np.flatnonzero(bound[:, cells[0] : cells[-1] + 1].max(axis=1) >= lowest)
+            if not len(active):
+                continue
+            scores = wanted[active] @ vectors[batch].T
+            who, which = np.nonzero((scores >= lowest[active, None]) & (scores <= highest[active, None]))
+            score, who, which = scores[who, which].astype(np.int64), active[who], batch[which]
+            other = values[which] != own[who]
+            score, who, which = score[other], who[other], which[other]
+            at, window = np.nonzero((score[:, None] >= least[who]) & (score[:, None] <= high[who]))
+            if not len(at):
+                continue
+            key, row, score = (np.concatenate(both) for both in zip(best, (who[at] * windows + window, which[at], score[at])))
+            order = np.lexsort((self.ids[row], -score, key))
+            key, row, score = key[order], row[order], score[order]
+            opens = np.flatnonzero(np.diff(key, prepend=-1))
+            place = np.arange(len(key)) - np.repeat(opens, np.diff(opens, append=len(key)))
+            last = place == k - 1
+            least.reshape(-1)[key[last]] = score[last]
+            best = tuple(part[place < k] for part in (key, row, score))
+        key, row, score = best
+        return key // windows, key % windows, row, score
 
 
 def _index(rows: pd.DataFrame, books: Codebooks) -> MultiIndex:
@@ -142,11 +178,11 @@ def nearest_positives(anchors: DataFrame, rows: DataFrame, books: Codebooks, k:
     """The first ``k`` other rows of each anchor's label: ``anchor_id``, ``positive_id``, ``positive_score``."""
 
     def find(anchors: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        index, out = _index(rows, books), []
-        for anchor, vector in zip(anchors["vec_id"], anchors["embedding"]):
-            found, scores = index.best_in_windows(vector, lambda rows: index.ids[rows] != anchor, [(-np.inf, np.inf)], k)[0]
-            out.append(pd.DataFrame({"anchor_id": anchor, "positive_id": index.ids[found], "positive_score": scores}))
-        return pd.concat(out)
+        index, ids = _index(rows, books), anchors["vec_id"].to_numpy()
+        whole = np.iinfo(np.int64)
+        low, high = np.full((len(ids), 1), whole.min), np.full((len(ids), 1), whole.max)
+        anchor, _, row, score = index.best_in_windows(np.vstack(anchors["embedding"].to_numpy()), ids, index.ids, low, high, k)
+        return pd.DataFrame({"anchor_id": ids[anchor], "positive_id": index.ids[row], "positive_score": score})
 
     found = search_blocks(anchors, rows, find, "anchor_id bigint, positive_id bigint, positive_score bigint", key=("label",), least_parts=4)
     place = F.row_number().over(Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id"))
@@ -175,13 +211,16 @@ def mine_hard_negatives(
     asked = materialise(anchors.join(listed, anchors["vec_id"] == listed["anchor_id"]).drop("anchor_id"))
 
     def find(anchors: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        index, out = _index(rows, books), []
-        for anchor, label, vector, ids, scores in zip(*[anchors[c] for c in ("vec_id", "label", "embedding", "positive_ids", "positive_scores")]):
-            windows = [(-(-least_percent * int(s) // 100), most_percent * int(s) // 100) for s in scores]
-            found = index.best_in_windows(vector, lambda rows: index.labels[rows] != label, windows, negatives)
-            for positive, score, (places, products) in zip(ids, scores, found):
-                out.append((np.full(len(places), anchor), np.full(len(places), positive), index.ids[places], np.full(len(places), score), products))
-        return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*out)))))
+        index = _index(rows, books)
+        counts = anchors["positive_ids"].map(len).to_numpy()
+        asked = np.arange(positives) < counts[:, None]
+        ids, scores = np.zeros(asked.shape, np.int64), np.zeros(asked.shape, np.int64)
+        ids[asked], scores[asked] = (np.concatenate(anchors[name].to_numpy()) for name in ("positive_ids", "positive_scores"))
+        low = np.where(asked, -(-least_percent * scores // 100), np.iinfo(np.int64).max)
+        high = np.where(asked, most_percent * scores // 100, np.iinfo(np.int64).min)
+        anchor, window, row, score = index.best_in_windows(np.vstack(anchors["embedding"].to_numpy()), anchors["label"].to_numpy(), index.labels, low, high, negatives)
+        found = anchors["vec_id"].to_numpy()[anchor], ids[anchor, window], index.ids[row], scores[anchor, window], score
+        return pd.DataFrame(dict(zip(columns, found)))
 
     columns = ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"]
     found = search_blocks(asked, rows, find, ", ".join(f"{c} bigint" for c in columns))

@@ -71,3 +71,23 @@ def test_empty_tables(spark, rows):
     none = whole_vectors(rows.limit(0))
     assert exact_search.highest_products(none, none).count() == 0
     assert hard_negatives.mine_hard_negatives(rows.limit(0), "true").count() == 0
+
+
+@pytest.mark.parametrize("size", [200, 2**20, 2**28])
+def test_anchors_searched_together_match_brute_force(size):
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-size, size, (900, 8))
+    vectors[200:300] = vectors[200]
+    books = {8: (hard_negatives.fit_codebook(vectors[:, :4].astype(float), 6), hard_negatives.fit_codebook(vectors[:, 4:].astype(float), 6))}
+    index = hard_negatives.MultiIndex(np.arange(900), np.arange(900) % 3, vectors, books)
+    anchors, own = vectors[::3], np.arange(300) % 3
+    top = (anchors**2).sum(axis=1)
+    low, high = np.stack([top // 9, top // 4], axis=1), np.stack([top // 2, top], axis=1)
+    found = index.best_in_windows(anchors, own, index.labels, low, high, 4)
+    expected = set()
+    for a, scores in enumerate(anchors @ vectors.T):
+        for w in range(2):
+            inside = [(-s, b) for b, s in enumerate(scores.tolist()) if low[a, w] <= s <= high[a, w] and b % 3 != own[a]]
+            expected |= {(a, w, b, -s) for s, b in sorted(inside)[:4]}
+    anchor, window, row, score = (part.tolist() for part in found)
+    assert len(anchor) == len(expected) and set(zip(anchor, window, index.ids[row].tolist(), score)) == expected
