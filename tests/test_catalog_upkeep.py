@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from support import data_root
 
-from cinelake.operators import classify, rejects, scores
+from cinelake.operators import classify, rejects, rollups, scores
+from cinelake.operators.catalog import merge_sources
 from cinelake.operators.changes import changed_keys
 from cinelake.operators.encoding import encode_texts
 from cinelake.plans.catalog import jobs as catalog
@@ -120,3 +121,26 @@ def test_audience_scores_come_from_other_sources(spark):
     assert error["test_films"] == 160 and error["rmse"] < 0.4 * error["mean_rmse"]
     none = scores.predict_scores(films.where("part = 'unknown'"), "score", ["critics", "votes"], "synopsis", "predicted")
     assert none.where("predicted is not null").count() == 0 < none.count()
+
+
+def test_a_film_keeps_its_rows_in_order_across_spans_of_lines(spark):
+    lines = [0, 250_000, 99_999, 100_000, 100_001, 7]
+    rows = spark.createDataFrame([("a", f"n{n}", None, None, None if n == 7 else n / 2, n, n) for n in lines], "movie_name_normalized string, movie_name string, genre string, release_year long, rating double, user_id long, line_no long")
+    film = rollups.ratings_per_movie(rows).first()
+    assert film["lm_user_ids_list"] == sorted(lines) and film["lm_ratings_list"] == [None if n == 7 else n / 2 for n in sorted(lines)]
+    assert film["lm_movie_name_original"] == "n0" and film["lm_rating_count"] == 6 and film["lm_avg_rating"] == sum(n / 2 for n in lines if n != 7) / 5
+
+
+def test_roll_ups_meet_before_details_repeat_their_lists(spark):
+    details = spark.createDataFrame([("k", "t", "1990", 1990)] * 3 + [("d", "u", "1991", 1991)], "title_normalized string, title string, release_year string, rt_release_year long")
+    ratings = spark.createDataFrame([("k", "t", 1990, [1.0]), ("r", "v", 1992, [2.0])], "title_normalized string, lm_movie_name_original string, lm_release_year long, lm_ratings_list array<double>")
+    cast = spark.createDataFrame([("k", "t", 1990), ("r", "v", 1992), ("c", "w", 1993)], "title_normalized string, af_film_original string, af_year long")
+    merged = merge_sources(details, ratings, cast)
+    flags = Counter((r["title_normalized"], r["has_details"], r["has_ratings"], r["has_credits"]) for r in merged.collect())
+    assert flags == {("k", True, True, True): 3, ("d", True, False, False): 1, ("r", False, True, True): 1, ("c", False, False, True): 1}
+    joins = [line for line in merged._jdf.queryExecution().analyzed().toString().splitlines() if "Join FullOuter" in line]
+    depth = lambda text: len(text) - len(text.lstrip(" :+-"))
+    lines = merged._jdf.queryExecution().analyzed().toString().splitlines()
+    inner = max(joins, key=depth)
+    below = [line for line in lines[lines.index(inner) + 1:] if depth(line) > depth(inner)]
+    assert not any("has_details" in line for line in below)
