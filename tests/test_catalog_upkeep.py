@@ -123,6 +123,11 @@ def test_audience_scores_come_from_other_sources(spark):
     assert none.where("predicted is not null").count() == 0 < none.count()
 
 
+def test_reports_on_the_merged_catalog_build_no_lists(spark):
+    for job in (catalog.column_completeness, catalog.cast_rows):
+        assert "collect_list" not in job(spark, data_root())._jdf.queryExecution().toString()
+
+
 def test_a_film_keeps_its_rows_in_order_across_spans_of_lines(spark):
     lines = [0, 250_000, 99_999, 100_000, 100_001, 7]
     rows = spark.createDataFrame([("a", f"n{n}", None, None, None if n == 7 else n / 2, n, n) for n in lines], "movie_name_normalized string, movie_name string, genre string, release_year long, rating double, user_id long, line_no long")
