@@ -105,6 +105,13 @@ def test_induced_sample_keeps_isolated_nodes(spark):
             assert r["src"] in nodes and r["dst"] in nodes
 
 
+def test_induced_sample_of_chosen_nodes(spark):
+    chosen = spark.createDataFrame([("x",), ("y",)], "node string")
+    rows = graph.induced_sample(edge_frame(spark, IRREGULAR), max_nodes=4, nodes=chosen).collect()
+    assert {r["src"] for r in rows if r["dst"] is None} == {"x", "y"}
+    assert sorted((r["src"], r["dst"]) for r in rows if r["dst"] is not None) == [("x", "y"), ("y", "y")]
+
+
 def test_sample_job_follows_seeded_order(spark):
     root = data_root("sf0.01")
     rows = jobs.induced_sample(spark, root).collect()
@@ -166,6 +173,20 @@ def test_extend_labels_votes_by_weight_and_opens_new_labels(spark):
     assert got["p"] == got["q"] == "new:p"
 
 
+def test_labels_spread_along_a_path_round_by_round(spark):
+    e = edge_frame(spark, [("a", "b", 1), ("b", "c", 1), ("c", "d", 3), ("d", "e", 2), ("e", "f", 1)])
+    partial = spark.createDataFrame([("a", "L1"), ("f", "L2")], "node string, community string")
+    got = {r["node"]: r["community"] for r in graph.extend_labels(e, partial).collect()}
+    assert got == {"a": "L1", "b": "L1", "c": "L1", "d": "L2", "e": "L2", "f": "L2"}
+
+
+def test_modularity_does_not_sort_the_edges(spark, capsys):
+    e = edge_frame(spark, [("a", "b", 1), ("b", "c", 2), ("c", "c", 1)])
+    labels = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1)], "node string, community bigint")
+    graph.modularity(e, labels).explain()
+    assert "ShuffledHashJoin [src" in capsys.readouterr().out
+
+
 def test_null_models_keep_density_and_score_near_zero(spark):
     pairs = cliques([12, 12], [("g0_00", "g1_00")])
     e = edge_frame(spark, pairs)
@@ -196,6 +217,11 @@ def test_json_report_round_trip(spark, scratch_dir):
     ]
 
 
+def test_components_of_many_small_batches(spark):
+    edges = spark.range(0, 60_000, 1, 2).selectExpr("cast(id as string) src", "cast(id + 3 as string) dst", "1L weight")
+    assert graph.connected_components(edges).select("component").distinct().count() == 3
+
+
 def test_long_path_is_one_component(spark):
     edges = spark.createDataFrame([(f"n{i:04}", f"n{i + 1:04}", 1) for i in range(400)], "src string, dst string, weight long")
     components = graph.connected_components(edges).collect()
