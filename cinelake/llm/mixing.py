@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.expressions import free_name
-from cinelake.llm.words import mix
+from cinelake.llm.words import mix, parts, with_texts
 from cinelake.operators.common import materialise, with_scalars
 from cinelake.sources.tables import read_table
 
@@ -191,19 +192,19 @@ def mixed_documents(docs: DataFrame, block_words: int = 2048, weights: tuple[int
     pieces = block_pieces(positions, block_words).join(draws.hint("merge"), ["source_no", "block"]).withColumn("taken", taken_words()).filter("taken > 0")
     stretch = F.struct((F.col("first") - F.col("start")).alias("word"), "taken")
     stretches = pieces.groupBy("key", "pass").agg(F.sort_array(F.collect_list(stretch)).alias("stretches")).select("key", "stretches")
-    parts_of = free_name("stretches", columns)
+    taken_of = free_name("stretches", columns)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word = re.compile(WORD)
-        for batch in batches:
+        for rows in parts(batches, "text"):
             texts = []
-            for text, parts in zip(batch["text"], batch[parts_of]):
+            for text, taken in zip(rows["text"].to_pylist(), rows[taken_of].to_pylist()):
                 spans = [m.span() for m in word.finditer(text)]
-                if sum(p["taken"] for p in parts) == len(spans):
+                if sum(p["taken"] for p in taken) == len(spans):
                     texts.append(text)
                     continue
                 out, behind = [], None
-                for p in parts:
+                for p in taken:
                     first, last = p["word"], p["word"] + p["taken"] - 1
                     if first == behind:
                         out.append(text[spans[first - 1][1] : spans[last][1]])
@@ -211,10 +212,10 @@ def mixed_documents(docs: DataFrame, block_words: int = 2048, weights: tuple[int
                         out.append("\n" * bool(out) + text[spans[first][0] : spans[last][1]])
                     behind = last + 1
                 texts.append("".join(out))
-            yield batch.assign(text=texts, n_chars=[len(t) for t in texts])[columns]
+            yield with_texts(rows.select(columns), texts)
 
-    joined = sized.join(stretches, "key").select("row.*", F.col("stretches").alias(parts_of))
-    return joined.mapInPandas(cut, docs.schema)
+    joined = sized.join(stretches, "key").select("row.*", F.col("stretches").alias(taken_of))
+    return joined.mapInArrow(cut, docs.schema)
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -24,10 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.words import PLACES, mix, shingle_sets, slices
+from cinelake.llm.words import PLACES, mix, parts, shingle_sets
 from cinelake.operators.common import discard, materialise
 from cinelake.operators.components import component_roots
 from cinelake.sources.tables import read_table
@@ -64,23 +65,22 @@ def text_sketches(docs: DataFrame, shingle: int = 4, sketch_size: int = 64, list
     and ``set_b`` are two 64-bit sums over the whole set.
     """
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                rows = batch.iloc[part]
-                sets = shingle_sets(rows["text"], shingle)
-                with np.errstate(over="ignore"):
-                    yield pd.DataFrame({
-                        "id": rows["id"].array,
-                        "n_shingles": [len(s) for s in sets],
-                        "set_a": np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
-                        "set_b": np.array([mix(s ^ PLACES[0]).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
-                        "sketch": [s[:sketch_size].view(np.int64) for s in sets],
-                        "keys": [list_keys(s[:listed]).view(np.int64) for s in sets],
-                    })
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = pa.list_(pa.int64())
+        for rows in parts(batches, "text"):
+            sets = shingle_sets(rows["text"].to_pandas(), shingle)
+            with np.errstate(over="ignore"):
+                yield pa.RecordBatch.from_pydict({
+                    "id": rows["id"],
+                    "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                    "set_a": np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
+                    "set_b": np.array([mix(s ^ PLACES[0]).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
+                    "sketch": pa.array([s[:sketch_size].view(np.int64) for s in sets], lists),
+                    "keys": pa.array([list_keys(s[:listed]).view(np.int64) for s in sets], lists),
+                })
 
     schema = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>, keys array<bigint>"
-    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")).mapInPandas(sketch, schema)
+    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(sketch, schema)
 
 
 def inverted_lists(nodes: DataFrame) -> DataFrame:
@@ -133,16 +133,15 @@ def shingle_counts(texts: DataFrame, shingle: int) -> np.ndarray:
     one stands out from the others that share its entry.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                for s in shingle_sets(batch["text"].iloc[part], shingle):
-                    np.add.at(total, s >> np.uint64(64 - COUNT_BITS), 1)
+        for rows in parts(batches, "text"):
+            for s in shingle_sets(rows["text"].to_pandas(), shingle):
+                np.add.at(total, s >> np.uint64(64 - COUNT_BITS), 1)
         entry = np.flatnonzero(total)
-        yield pd.DataFrame({"entry": entry, "n": total[entry]})
+        yield pa.RecordBatch.from_pydict({"entry": entry, "n": total[entry]})
 
-    summed = texts.select("text").mapInPandas(count, "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
+    summed = texts.select("text").mapInArrow(count, "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
     counts[summed["entry"].to_numpy()] = summed["n"].to_numpy()
     return counts
@@ -155,23 +154,21 @@ def rare_shingles(texts: DataFrame, counts: np.ndarray, percent: int, shingle: i
     shingles and ``place`` how many of them are rarer.
     """
 
-    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                rows = batch.iloc[part]
-                sets = shingle_sets(rows["text"], shingle)
-                sizes = np.array([len(s) for s in sets], dtype=np.int64)
-                kept = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
-                values = [s[np.lexsort((s, counts[s >> np.uint64(64 - COUNT_BITS)]))[:k]] for s, k in zip(sets, kept)]
-                yield pd.DataFrame({
-                    "value": np.concatenate(values).view(np.int64),
-                    "id": np.repeat(rows["id"].to_numpy(), kept),
-                    "root": np.repeat(rows["root"].to_numpy(), kept),
-                    "n": np.repeat(sizes, kept),
-                    "place": np.concatenate([np.arange(k) for k in kept]),
-                })
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in parts(batches, "text"):
+            sets = shingle_sets(rows["text"].to_pandas(), shingle)
+            sizes = np.array([len(s) for s in sets], dtype=np.int64)
+            kept = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1)
+            values = [s[np.lexsort((s, counts[s >> np.uint64(64 - COUNT_BITS)]))[:k]] for s, k in zip(sets, kept)]
+            yield pa.RecordBatch.from_pydict({
+                "value": np.concatenate(values).view(np.int64),
+                "id": np.repeat(rows["id"].to_numpy(), kept),
+                "root": np.repeat(rows["root"].to_numpy(), kept),
+                "n": np.repeat(sizes, kept),
+                "place": np.concatenate([np.arange(k) for k in kept]),
+            })
 
-    return texts.mapInPandas(first, "value bigint, id bigint, root bigint, n bigint, place bigint")
+    return texts.mapInArrow(first, "value bigint, id bigint, root bigint, n bigint, place bigint")
 
 
 def remaining_pairs(members: DataFrame, texts: DataFrame, percent: int, shingle: int, block: int = 2000) -> DataFrame:
@@ -212,15 +209,13 @@ def sketch_similarity(left: str, right: str, size: int) -> F.Column:
 
 
 def _confirm(percent: int, shingle: int):
-    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in parts(batches, "text_a", "text_b"):
             kept = []
-            for part in slices(batch["text_a"].str.cat(batch["text_b"])):
-                rows = batch.iloc[part]
-                for a, b in zip(shingle_sets(rows["text_a"], shingle), shingle_sets(rows["text_b"], shingle)):
-                    common = len(np.intersect1d(a, b, assume_unique=True))
-                    kept.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.loc[np.array(kept, dtype=bool), ["a", "b"]]
+            for a, b in zip(*(shingle_sets(rows[text].to_pandas(), shingle) for text in ("text_a", "text_b"))):
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                kept.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield rows.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return confirm
 
@@ -235,7 +230,7 @@ def confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percen
 
     texts = materialise(texts_of(texts, likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     text_of = lambda s: texts.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}"))
-    links = likely.hint("merge").join(text_of("a"), "a").hint("merge").join(text_of("b"), "b").mapInPandas(_confirm(percent, shingle), "a bigint, b bigint")
+    links = likely.hint("merge").join(text_of("a"), "a").hint("merge").join(text_of("b"), "b").mapInArrow(_confirm(percent, shingle), "a bigint, b bigint")
     links = materialise(links)
     discard(texts, likely)
     return links

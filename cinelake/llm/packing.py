@@ -15,11 +15,11 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.words import slices, utf8
+from cinelake.llm.words import parts, utf8
 from cinelake.operators.common import materialise
 from cinelake.sources.tables import read_table
 
@@ -78,20 +78,20 @@ def tokenise(docs: DataFrame, tokenizer_file: str, sequence: int = 4096, end_id:
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(definition)
         end, step = struct.pack("<I", end_id), 4 * sequence
-        for batch in batches:
-            for part in slices(batch["text"]):
-                out = []
-                for doc_id, text in zip(batch["doc_id"].iloc[part], batch["text"].iloc[part]):
-                    ids = tokens.ids(text) + end
-                    pieces = [ids[at : at + step] for at in range(0, len(ids), step)]
-                    out += [(doc_id, i * sequence, len(piece) // 4, len(ids) // 4, piece) for i, piece in enumerate(pieces)]
-                yield pd.DataFrame(out, columns=["doc_id", "start", "length", "doc_tokens", "ids"]).astype({"doc_id": "Int64"})
+        for rows in parts(batches, "text"):
+            out = []
+            for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
+                ids = tokens.ids(text) + end
+                pieces = [ids[at : at + step] for at in range(0, len(ids), step)]
+                out += [(doc_id, i * sequence, len(piece) // 4, len(ids) // 4, piece) for i, piece in enumerate(pieces)]
+            *numbers, ids = zip(*out)
+            yield pa.RecordBatch.from_arrays([*(pa.array(n, pa.int64()) for n in numbers), pa.array(ids, pa.binary())], ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInPandas(cut, schema)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(cut, schema)
 
 
 def packing_patterns(histogram: dict[int, int], sequence: int) -> list[tuple[tuple[tuple[int, int], ...], int]]:
@@ -168,18 +168,19 @@ def pack(pieces: DataFrame, sequence: int = 4096, spread: int = 256) -> DataFram
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = _places(packing_patterns(histogram, sequence))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stride = np.int64(1) << 48
         keys = places["length"] * stride + places["rank"]
-        for batch in batches:
-            length, rank = batch["length"].to_numpy(np.int64), batch["rank"].to_numpy(np.int64)
+        for rows in (batch.slice(at, 1000) for batch in batches for at in range(0, len(batch), 1000)):
+            length, rank = (rows[name].to_numpy().astype(np.int64) for name in ("length", "rank"))
             at = np.searchsorted(keys, length * stride + rank, side="right") - 1
             pack, turn = np.divmod(rank - places["rank"][at], places["times"][at])
-            yield batch.drop(columns="rank").assign(sequence_id=places["sequence"][at] + pack, offset=places["offset"][at] + turn * length)
+            found = {"sequence_id": places["sequence"][at] + pack, "offset": places["offset"][at] + turn * length}
+            yield pa.RecordBatch.from_pydict({**{name: rows[name] for name in rows.schema.names if name != "rank"}, **found})
 
     ranked = _ranked(pieces, spread)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranked.schema if f.name != "rank")
-    return ranked.mapInPandas(place, f"{schema}, sequence_id bigint, offset bigint")
+    return ranked.mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -24,9 +24,11 @@ from dataclasses import dataclass, field
 from functools import partial
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.words import parts, with_texts
 from cinelake.sources.tables import read_table
 
 Span = tuple[int, int, int]
@@ -317,9 +319,9 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     columns stay as they are.
     """
 
-    def redacted(text: object) -> object:
-        if not isinstance(text, str):
-            return text
+    def redacted(text: str | None) -> str | None:
+        if text is None:
+            return None
         base, added, _, _ = scan(text)
         out, done = [], 0
         for start, _, end in sorted(base + added):
@@ -328,15 +330,11 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
             done = max(done, end)
         return "".join([*out, text[done:]])
 
-    columns = docs.columns
-
-    def rewrite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [redacted(t) for t in batch["text"]]
-            sizes = pd.array([len(t) if isinstance(t, str) else None for t in texts], dtype="Int64")
-            yield batch.assign(text=texts, n_chars=sizes)[columns]
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in parts(batches, "text"):
+            yield with_texts(rows, [redacted(t) for t in rows["text"].to_pylist()])
 
-    return docs.mapInPandas(rewrite, docs.schema)
+    return docs.mapInArrow(rewrite, docs.schema)
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.words import slices, word_hashes
+from cinelake.llm.words import parts, slices, word_hashes
 from cinelake.operators.common import discard, materialise
 from cinelake.sources.tables import read_table
 
@@ -199,13 +200,11 @@ def without_toxic(docs: DataFrame, model: WordModel, threshold: float = 0.7) ->
     repeated rows are judged alike and all stay or all go.
     """
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                rows = batch.iloc[part]
-                yield rows[model.scores(rows["text"]) < threshold]
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in parts(batches, "text"):
+            yield rows.filter(pa.array(model.scores(rows["text"].to_pandas()) < threshold))
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

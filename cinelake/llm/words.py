@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Odd multipliers of the words' places in a shingle.
 PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], dtype=np.uint64)
@@ -31,7 +33,27 @@ def utf8(text: object) -> bytes:
 
 def slices(texts: pd.Series, chars: int = 1_000_000) -> Iterator[slice]:
     """Cut a batch into runs of rows of about ``chars`` characters, so that memory stays level."""
-    sizes = texts.str.len().fillna(0).to_numpy(dtype=np.int64)
+    return _runs_of(texts.str.len().fillna(0).to_numpy(dtype=np.int64), chars)
+
+
+def parts(batches: Iterator[pa.RecordBatch], *texts: str, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``size`` bytes in the columns ``texts``.
+
+    They are views of the Arrow batches, so only the texts of one run at a time become Python strings.
+    """
+    for batch in batches:
+        sizes = sum(pc.fill_null(pc.binary_length(batch[name]), 0).to_numpy(zero_copy_only=False).astype(np.int64) for name in texts)
+        for run in _runs_of(sizes, size):
+            yield batch.slice(run.start, run.stop - run.start)
+
+
+def with_texts(rows: pa.RecordBatch, texts: list[str | None]) -> pa.RecordBatch:
+    """The rows with other texts, and with ``n_chars`` brought up to date if they have it."""
+    new = {"text": texts, "n_chars": [None if t is None else len(t) for t in texts]}
+    return pa.RecordBatch.from_arrays([pa.array(new[f.name], f.type) if f.name in new else rows[f.name] for f in rows.schema], rows.schema.names)
+
+
+def _runs_of(sizes: np.ndarray, chars: int) -> Iterator[slice]:
     start, total = 0, 0
     for i, size in enumerate(sizes):
         if total and total + size > chars:

@@ -9,11 +9,12 @@ from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cinelake.llm import language, licenses, mixing, near_duplicates, packing, quality, secrets, spot_signatures, toxicity, warc
+from cinelake.llm import language, licenses, mixing, near_duplicates, packing, quality, secrets, spot_signatures, toxicity, warc, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, part int"
@@ -140,6 +141,15 @@ def test_permutation_is_complete():
         assert sorted(mixing.permuted(np.arange(n), n, 9)) == list(range(n))
 
 
+def test_batches_of_long_texts_are_read_in_small_views():
+    texts = ["ab" * 30_000] * 50 + [None, "", "c"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(53)), "text": texts})
+    runs = list(words.parts(iter([batch]), "text", size=200_000))
+    assert [t for run in runs for t in run["text"].to_pylist()] == texts
+    assert max(sum(len(t or "") for t in run["text"].to_pylist()) for run in runs) <= 200_000
+    assert {run["text"].buffers()[2].address for run in runs} == {batch["text"].buffers()[2].address}
+
+
 def test_secrets_in_nested_encodings_map_to_the_text(spark):
     plain = 'token = "abcdefgh1234"'
     wrapped = base64.b64encode(gzip.compress(plain.encode())).decode()
