@@ -233,3 +233,17 @@ def test_complete_graph_has_complete_baselines(spark):
     edges = spark.createDataFrame([(a, b, 2) for i, a in enumerate(names) for b in names[i + 1 :]], "src string, dst string, weight long")
     rows = graph.null_model_edges(edges, num_models=3).collect()
     assert len({(r["model"], r["src"], r["dst"]) for r in rows}) == len(rows) == 30
+
+
+def test_degrees_and_summary_read_every_edge_once(spark):
+    edges = edge_frame(spark, [("a", "b", 2), ("a", "a", 1), ("b", "c", 4)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    degrees = graph.node_degrees(edges.mapInArrow(counted, edges.schema)).collect()
+    assert {tuple(r) for r in degrees} == {("a", 2, 3), ("b", 2, 6), ("c", 1, 4)} and read.value == 3
+    assert tuple(graph.graph_summary(edges.mapInArrow(counted, edges.schema)).first()) == (3, 3, 1.0, 7) and read.value == 6
